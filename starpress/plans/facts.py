@@ -100,7 +100,7 @@ def stage_audit_events(audit_events: DataFrame, articles: DataFrame, users: Data
         seconds_between("created_at", "event_ts").alias("process_time"),
         (F.col("user_level") < F.col("article_level")).alias("is_escalated"),
         "article_word_count", "event_ts", "user_id", "article_id", "action",
-        reason.alias("reason"))
+        "article_level", "user_level", reason.alias("reason"))
 
 
 def fact_audit_log(audit_events: DataFrame, articles: DataFrame, users: DataFrame,
