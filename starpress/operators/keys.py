@@ -30,10 +30,13 @@ def assign_keys(df: DataFrame, key: str, order_by: Sequence[str | Column],
     ``order_by`` must be a total order (unique keys) for the numbering to be
     repeatable. ``start`` may be a literal or a column holding the largest key
     already issued (for incremental loads). The result keeps all input columns.
+
+    ``num_partitions`` (default: the shuffle partition count) is the number of
+    key ranges. A lookup table of fixed size can use one range, which needs no
+    sampling pass to find range bounds.
     """
-    spark = df.sparkSession
     order = _cols(order_by)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn("_key_part", F.spark_partition_id())

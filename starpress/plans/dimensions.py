@@ -24,6 +24,10 @@ INITIAL_CREATED_BY = "ETL_Initial_Load"
 INITIAL_REASON = "Initial load"
 UNKNOWN_REASON = "Unknown member sentinel"
 
+# Lookup tables (departments, roles, categories, tags) and the action vocabulary
+# are fixed-size by the source model; their keys are numbered in one range.
+LOOKUP_RANGES = 1
+
 # Widths of the warehouse columns the source text is loaded into.
 ACTION_WIDTH = 20
 DEPARTMENT_WIDTH = 30
@@ -65,7 +69,7 @@ def dim_action(audit_events: DataFrame) -> DataFrame:
     """Action dimension: one row per distinct action (case and trailing blanks
     ignored) with the clearance it requires. Over-long actions are left out."""
     actions = action_spellings(audit_events).filter(~exceeds_width("action", ACTION_WIDTH))
-    keyed = assign_keys(actions, "action_sk", ["action_key"])
+    keyed = assign_keys(actions, "action_sk", ["action_key"], num_partitions=LOOKUP_RANGES)
     return keyed.select("action_sk", "action", action_level("action").alias("security_level"))
 
 
@@ -82,7 +86,7 @@ def dim_action_rejects(audit_events: DataFrame) -> DataFrame:
 def dim_category(categories: DataFrame) -> DataFrame:
     """Category dimension (overwrite-on-change), fixed clearance 1."""
     fits = categories.filter(~exceeds_width("name", CATEGORY_WIDTH))
-    keyed = assign_keys(fits, "category_sk", ["category_id"])
+    keyed = assign_keys(fits, "category_sk", ["category_id"], num_partitions=LOOKUP_RANGES)
     return keyed.select("category_sk", "category_id", F.col("name").alias("category"),
                         F.lit(1).cast("short").alias("security_level"))
 
@@ -91,7 +95,7 @@ def dim_tag(tags: DataFrame) -> DataFrame:
     """Tag dimension (overwrite-on-change), fixed clearance 1. Tags whose names
     differ only in case or blanks stay separate rows: the key is tag_id."""
     fits = tags.filter(~exceeds_width("name", TAG_WIDTH))
-    keyed = assign_keys(fits, "tag_sk", ["tag_id"])
+    keyed = assign_keys(fits, "tag_sk", ["tag_id"], num_partitions=LOOKUP_RANGES)
     return keyed.select("tag_sk", "tag_id", F.col("name").alias("tag"),
                         F.lit(1).cast("short").alias("security_level"))
 
@@ -174,7 +178,8 @@ def dim_department(departments: DataFrame,
     """Department dimension with history columns at level 1, plus the unknown
     member (key -1). Names are kept as delivered, blanks included."""
     fits = departments.filter(~exceeds_width("name", DEPARTMENT_WIDTH))
-    keyed = assign_keys(fits, "department_sk", ["department_id"])
+    keyed = assign_keys(fits, "department_sk", ["department_id"],
+                        num_partitions=LOOKUP_RANGES)
     dim = keyed.select("department_sk", "department_id", F.col("name").alias("department"),
                        F.lit(1).cast("short").alias("security_level"),
                        *[v.alias(k) for k, v in _history(load_ts).items()])

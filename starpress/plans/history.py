@@ -14,6 +14,7 @@ from ..operators.joins import join_slice
 from ..operators.keys import UNKNOWN_KEY
 from ..operators.scd import (as_of_join, interval_problems, scd0_merge, scd1_merge, scd2_merge,
                              with_open_start)
+from ..session import checkpoint_root
 from ..sources import Source
 from . import dimensions as D
 from . import facts as FCT
@@ -195,7 +196,10 @@ def user_versions_for_lookup(star: Star, check: bool = True) -> DataFrame:
     """Merged user versions with an open start for each user's first version.
     With ``check``, refuses to continue when versions overlap (an overlap would
     multiply fact rows)."""
-    versions = merged_user_dimension(star).filter(F.col("user_sk") != UNKNOWN_KEY)
+    checkpoint_root(star.spark)
+    # Written once to the shared checkpoint folder: checked, then joined.
+    versions = merged_user_dimension(star).filter(F.col("user_sk") != UNKNOWN_KEY) \
+        .checkpoint(eager=True)
     if check:
         bad = interval_problems(versions, "user_id", "user_sk") \
             .filter(F.col("problem").isin("overlap", "bad_interval", "sk_reused"))

@@ -32,6 +32,7 @@ def build_session(master: str = "local[*]", app_name: str = "starpress",
     """Create (or reuse) a session with the warehouse settings and no web UI."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**WAREHOUSE_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
