@@ -6,6 +6,10 @@ then join each event once to per-entity slices of the dimensions. A slice is
 computed once per article or user (word count, category and tag keys, clearance,
 department key) so the event log never carries article bodies through a shuffle.
 
+Keys the source promises to be filled (event article and actor ids, user
+departments, article categories) join without a null salt; the nullable ones
+(a read's user, an article's tag) are salted.
+
 Every event is either loaded or reported: ``stage_*`` keeps all events with the
 reason they cannot be loaded (null when they can), and the fact and its rejects
 are the two halves of that one plan.
@@ -48,7 +52,7 @@ def article_slice(articles: DataFrame, dim_article: DataFrame, dim_category: Dat
     cat = dim_category.select("category_id", "category_sk")
     tag = dim_tag.select("tag_id", "tag_sk")
     joined = join_slice(src, dim, "article_id", "inner")
-    joined = join_slice(joined, cat, "category_id", "left")
+    joined = join_slice(joined, cat, "category_id", "left", salt_nulls=False)
     joined = join_slice(joined, tag, "tag_id", "left", salt_by=["article_id"])
     return joined.drop("category_id", "tag_id")
 
@@ -57,7 +61,8 @@ def user_department_slice(users: DataFrame, dim_department: DataFrame) -> DataFr
     """Per staff member: the current department key of their source department."""
     dep = (dim_department.filter(F.col("is_current") & (F.col("department_sk") != UNKNOWN_KEY))
            .select("department_id", "department_sk"))
-    return join_slice(users.select("user_id", "department_id"), dep, "department_id", "left") \
+    return join_slice(users.select("user_id", "department_id"), dep, "department_id", "left",
+                      salt_nulls=False) \
         .drop("department_id")
 
 
@@ -67,7 +72,7 @@ def actor_slice(users: DataFrame, dim_user: DataFrame, dim_department: DataFrame
     cur = (dim_user.filter(F.col("is_current") & (F.col("user_sk") != UNKNOWN_KEY))
            .select("user_id", "user_sk", F.col("security_level").alias("user_level")))
     deps = user_department_slice(users, dim_department)
-    return join_slice(deps, cur, "user_id", "left")
+    return join_slice(deps, cur, "user_id", "left", salt_nulls=False)
 
 
 def action_slice(dim_action: DataFrame) -> DataFrame:
@@ -85,10 +90,10 @@ def stage_audit_events(audit_events: DataFrame, articles: DataFrame, users: Data
     arts = article_slice(articles, dims["dim_article"], dims["dim_category"], dims["dim_tag"])
     actors = actor_slice(users, dims["dim_user"], dims["dim_department"])
     staged = (ev.withColumn("action_key", text_key("action"))
-              .transform(lambda d: join_slice(d, arts, "article_id", "left"))
-              .transform(lambda d: join_slice(d, actors, "user_id", "left"))
+              .transform(lambda d: join_slice(d, arts, "article_id", "left", salt_nulls=False))
+              .transform(lambda d: join_slice(d, actors, "user_id", "left", salt_nulls=False))
               .transform(lambda d: join_slice(d, action_slice(dims["dim_action"]),
-                                              "action_key", "left")))
+                                              "action_key", "left", salt_nulls=False)))
     reason = (F.when(~in_calendar_ts(), "date_outside_calendar")
               .when(F.col("article_sk").isNull(), "article_not_in_dimension")
               .when(F.col("user_sk").isNull(), "actor_not_current_user")
@@ -132,8 +137,8 @@ def reader_slice(users: DataFrame, roles: DataFrame, dim_user: DataFrame,
            .select("user_id", "user_sk"))
     dep = (dim_department.filter(F.col("is_current") & (F.col("department_sk") != UNKNOWN_KEY))
            .select("department_id", "department_sk"))
-    out = join_slice(base, cur, "user_id", "left")
-    return join_slice(out, dep, "department_id", "left").drop("department_id")
+    out = join_slice(base, cur, "user_id", "left", salt_nulls=False)
+    return join_slice(out, dep, "department_id", "left", salt_nulls=False).drop("department_id")
 
 
 def stage_view_events(view_events: DataFrame, users: DataFrame, roles: DataFrame,
@@ -144,7 +149,7 @@ def stage_view_events(view_events: DataFrame, users: DataFrame, roles: DataFrame
                                             "duration"), "view_id")
     arts = dims["dim_article"].select("article_id", "article_sk")
     readers = reader_slice(users, roles, dims["dim_user"], dims["dim_department"])
-    staged = join_slice(ev, arts, "article_id", "left")
+    staged = join_slice(ev, arts, "article_id", "left", salt_nulls=False)
     staged = join_slice(staged, readers, "user_id", "left", salt_by=["view_id"])
     reason = (F.when(~in_calendar_ts(), "date_outside_calendar")
               .when(F.col("article_sk").isNull(), "article_not_in_dimension"))
