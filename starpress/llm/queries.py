@@ -6,12 +6,14 @@ is made for and returns the operator's result as a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starpress.sources.reader import table_path
 
-from . import fuzzy_fingerprints, language, mixing, sharding
+from . import fuzzy_fingerprints, hidden_markov, language, mixing, page_text, pieces, repeated_passages, sharding
 from .common import id_remainder
 
 
@@ -58,3 +60,44 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     found = fuzzy_fingerprints.near_duplicates(_table(spark, root, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and other page parts."""
+    pages = _table(spark, root, "pages").select("page_id", "url", "html")
+    return (page_text.extract(pages, page_text.train(pages))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def piece_vocabulary(folder: str | None = None) -> pieces.PieceVocabulary:
+    """The 32,000-piece vocabulary in ``folder`` (default: environment variable TOKENIZER_DIR)."""
+    return pieces.PieceVocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether decoding restores its text."""
+    vocabulary = piece_vocabulary()
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    encoded = pieces.encode(docs.withColumn("text_hash", F.xxhash64("text")), vocabulary).drop("text")
+    return (pieces.decode(encoded, vocabulary)
+            .select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
+                    (F.xxhash64("text") == F.col("text_hash")).alias("restored")))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is to a hidden Markov model of nine tenths of them.
+
+    Documents with remainder 0 are held out of training and counts.
+    """
+    held_out = F.coalesce(id_remainder("doc_id", 10) == 0, F.lit(False))
+    scored = hidden_markov.score(_table(spark, root, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once 50-byte strings of earlier documents are removed."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))
