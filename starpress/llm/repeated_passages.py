@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,8 @@ ANCHOR = 20
 FILTER_BITS = 27
 SLICE_BITS = 15
 LONGEST_RUN = 256  # strings per fragment
-PART = 1 << 21  # bytes of text handled at once
+PART = 1 << 20  # bytes of text handled at once
+COMPARED = 1 << 19  # bytes of fragments compared at once; small, so that the arrays stay in cache
 # Anchors with more different fragments than this are compared string by string.
 CROWDED = 200_000
 SPLIT_SCHEMA = "anchor long, piece binary, id long, text_hash long, start long"
@@ -125,14 +127,18 @@ def repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
                                              names=["anchor", "n"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices: dict[int, np.ndarray] = {}
+        bits = np.zeros(0, np.int64)
         for batch in batches:
-            bits = batch["bit"].to_numpy()
-            for number in np.unique(bits >> SLICE_BITS):
-                inside = bits[bits >> SLICE_BITS == number] & ((1 << SLICE_BITS) - 1)
-                slices.setdefault(int(number), np.zeros(1 << SLICE_BITS, bool))[inside] = True
-        yield pa.RecordBatch.from_arrays([pa.array(list(slices), pa.int64()),
-                                          pa.array([np.packbits(s).tobytes() for s in slices.values()], pa.binary())],
+            bits = np.append(bits, batch["bit"].to_numpy())
+            if len(bits) > 1 << 22:
+                bits = np.unique(bits)
+        numbers, starts = np.unique(np.sort(bits) >> SLICE_BITS, return_index=True)
+        slices = []
+        for inside in np.split(np.sort(bits) & ((1 << SLICE_BITS) - 1), starts[1:]) if len(bits) else []:
+            slices.append(np.zeros(1 << SLICE_BITS, bool))
+            slices[-1][inside] = True
+            slices[-1] = np.packbits(slices[-1]).tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(slices, pa.binary())],
                                          names=["slice", "bits"])
 
     repeated = texts.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
@@ -164,15 +170,17 @@ def _fragments(known: object, length: int):
 
 
 def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix order of the circular text, exact to ``depth`` symbols, and its Burrows-Wheeler
-    transform."""
-    rank, covered = text.astype(np.int64), 1
+    """Suffix order of the circular text, exact to ``depth`` symbols (0 to 256), and its
+    Burrows-Wheeler transform."""
+    rank, covered = np.zeros(len(text), np.int64), 7
+    for k in range(covered):
+        rank = rank << 9 | np.roll(text, -k)
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         values = rank[order]
         rank = np.empty(len(text), np.int64)
-        rank[order] = np.cumsum(np.append(0, values[1:] != values[:-1]))
-        if covered >= depth or rank[order[-1]] == len(text) - 1:
+        rank[order] = np.cumsum(np.append(False, values[1:] != values[:-1]))
+        if covered >= depth:
             return order, text[order - 1]
         rank = rank * len(text) + np.roll(rank, -covered)
         covered *= 2
@@ -182,21 +190,25 @@ def repeated_strings(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
     """Starts of all strings of ``length`` symbols without a 0 that occur more than once, and
     the number of each start's group of equal strings."""
     order, last = transform(text, length)
-    by_symbol = np.argsort(last, kind="stable")
-    back = np.empty(len(text), np.int64)  # from a suffix to the one that starts a symbol earlier
-    back[by_symbol] = np.arange(len(text))
-    places, interval = np.arange(len(text)), np.zeros(len(text), np.int64)
-    came_from, symbol = np.full(len(text), -1, np.int64), np.sort(text)
+    back = np.empty(len(text), np.int32)  # from a suffix to the one that starts a symbol earlier
+    back[np.argsort(last, kind="stable")] = np.arange(len(text), dtype=np.int32)
+    back[last == 0] = -1
+    symbol = np.sort(text)
+    places, interval = np.arange(len(text), dtype=np.int32), np.zeros(len(text), np.int32)
+    came_from, reached = np.zeros(len(text), np.int32), np.zeros(len(text), bool)
     for _ in range(length):
-        usable = last[places] != 0
-        places = back[places[usable]]
-        came_from[places] = interval[usable]
-        places = np.sort(places)
+        extended = back[places]
+        usable = extended >= 0
+        extended = extended[usable]
+        came_from[extended] = interval[usable]
+        reached[extended] = True
+        places = np.flatnonzero(reached).astype(np.int32)  # in suffix order again
+        reached[places] = False
         source, first = came_from[places], symbol[places]
         new = np.ones(len(places) + 1, bool)
         new[1:-1] = (source[1:] != source[:-1]) | (first[1:] != first[:-1])
         wide = ~(new[:-1] & new[1:])  # more than one suffix in the interval
-        interval = np.cumsum(new[:-1])[wide]
+        interval = np.cumsum(new[:-1], dtype=np.int32)[wide]
         places = places[wide]
     return order[places], interval
 
@@ -206,6 +218,8 @@ def _first_documents(pieces: list[bytes], firsts: np.ndarray, length: int):
 
     Gives piece number, first string, end, document.
     """
+    if not pieces:
+        return (np.zeros(0, np.int64),) * 4
     sizes = np.array([len(p) for p in pieces]) + 1
     joined = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int16) + 1
     joined[np.cumsum(sizes) - 1] = 0
@@ -227,8 +241,15 @@ def _first_documents(pieces: list[bytes], firsts: np.ndarray, length: int):
 def _compare(length: int):
     """Compare fragments that arrive sorted by anchor, in groups of whole anchors."""
     def work_off(table: pa.Table) -> pa.RecordBatch:
-        piece, low, high, document = _first_documents(
-            table["piece"].to_pylist(), table["first"].to_numpy(), length)
+        anchors = table["anchor"].to_numpy()
+        edge = np.append(np.append(True, anchors[1:] != anchors[:-1]), True)
+        alone = edge[:-1] & edge[1:]  # nothing to compare with: one document is first for all strings
+        single, rest = np.flatnonzero(alone), np.flatnonzero(~alone)
+        sizes, firsts = pc.binary_length(table["piece"]).to_numpy()[single], table["first"].to_numpy()
+        piece, low, high, document = (np.concatenate(x) for x in zip(
+            (single, np.zeros(len(single), np.int64), sizes.astype(np.int64) - length + 1, firsts[single]),
+            _first_documents(table["piece"].take(pa.array(rest)).to_pylist(), firsts[rest], length)))
+        piece[len(single):] = rest[piece[len(single):]]
         # A string matters if some document that holds it comes after its first document.
         later = document < table["latest"].to_numpy()[piece]
         piece, low, high, document = piece[later], low[later], high[later], document[later]
@@ -245,7 +266,7 @@ def _compare(length: int):
                 continue
             held.append(batch)
             size += batch["piece"].nbytes
-            if size >= PART:
+            if size >= COMPARED:
                 anchors = batch["anchor"].to_numpy()
                 cut = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on
                 if cut or held[0]["anchor"][0] != batch["anchor"][-1]:
