@@ -240,7 +240,7 @@ def encode(docs: DataFrame, vocabulary: PieceVocabulary, key: str = "doc_id", te
     """
     kept = [c for c in docs.columns if c != to]
     rows = docs.select(*kept, F.xxhash64(F.lit(seed), key).alias("_seed"), F.col(text).alias("_text"))
-    schema = docs.select(*kept, F.array(F.lit(0)).alias(to)).schema
+    schema = docs.select(*kept, F.lit(None).cast("array<int>").alias(to)).schema
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one entry per piece
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starpress.sources.reader import table_path
 
-from . import fuzzy_fingerprints, hidden_markov, language, mixing, page_text, pieces, repeated_passages, sharding
+from . import fuzzy_fingerprints, hidden_markov, language, mixing, page_text, pieces, repeated_passages, sharding, vector_neighbours
 from .common import id_remainder
 
 
@@ -101,3 +101,10 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return repeated_passages.remove_repeats(docs).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of 0.98 or more."""
+    found = vector_neighbours.near_duplicates(_table(spark, root, "embeddings"))
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
+                        (F.col("vec_id") == F.col("component")).alias("kept"))

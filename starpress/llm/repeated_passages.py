@@ -32,12 +32,13 @@ ANCHOR = 20
 # Bits of the filter of repeated anchors (16 MB). A fuller filter lets more fragments through
 # and changes no result.
 FILTER_BITS = 27
+COUNTED_BITS = 40  # leading bits of an anchor's hash that are counted
 SLICE_BITS = 15
 LONGEST_RUN = 256  # strings per fragment
 PART = 1 << 20  # bytes of text handled at once
 COMPARED = 1 << 19  # bytes of fragments compared at once; small, so that the arrays stay in cache
-# Anchors with more different fragments than this are compared string by string.
-CROWDED = 200_000
+# An anchor whose different fragments have more bytes than this is compared string by string.
+CROWDED = 1 << 24
 SPLIT_SCHEMA = "anchor long, piece binary, id long, text_hash long, start long"
 
 
@@ -115,6 +116,7 @@ def repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
     """A filter with a bit for every anchor that occurs in two or more texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, rows, _, _, _, anchors in _runs(batches, length):
+            anchors = anchors >> np.uint64(64 - COUNTED_BITS)
             order = np.lexsort((rows, anchors))
             rows, anchors = rows[order], anchors[order]
             other = np.ones(len(rows), bool)
@@ -142,7 +144,7 @@ def repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
                                          names=["slice", "bits"])
 
     repeated = texts.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    bits = (repeated.select(F.shiftrightunsigned("anchor", 64 - FILTER_BITS).alias("bit"))
+    bits = (repeated.select(F.shiftright("anchor", COUNTED_BITS - FILTER_BITS).alias("bit"))
             .repartition(F.shiftright("bit", SLICE_BITS)))
     out = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     size = (1 << SLICE_BITS) // 8
@@ -238,8 +240,15 @@ def _first_documents(pieces: list[bytes], firsts: np.ndarray, length: int):
     return of[first], first - begins[of[first]], end - begins[of[first]], document[first]
 
 
+COMPARED_COLUMNS = ["anchor", "piece_hash", "low", "high", "document", "piece"]
+
+
 def _compare(length: int):
-    """Compare fragments that arrive sorted by anchor, in groups of whole anchors."""
+    """Compare fragments that arrive sorted by anchor, in groups of whole anchors.
+
+    Gives runs of strings with the first document that holds them. The fragments of an anchor
+    that has too many come back as they are, in column ``piece``.
+    """
     def work_off(table: pa.Table) -> pa.RecordBatch:
         anchors = table["anchor"].to_numpy()
         edge = np.append(np.append(True, anchors[1:] != anchors[:-1]), True)
@@ -256,24 +265,44 @@ def _compare(length: int):
         of = pa.array(piece)
         return pa.RecordBatch.from_arrays(
             [table["anchor"].combine_chunks().take(of), table["piece_hash"].combine_chunks().take(of),
-             pa.array(low), pa.array(high), pa.array(document)], names=["anchor", "piece_hash", "low", "high", "document"])
+             pa.array(low), pa.array(high), pa.array(document), pa.nulls(len(piece), pa.binary())], names=COMPARED_COLUMNS)
+
+    def unsolved(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = {name: pa.nulls(batch.num_rows, pa.int64()) for name in ("low", "high")}
+        return pa.RecordBatch.from_arrays(
+            [batch["anchor"], batch["piece_hash"], columns["low"], columns["high"], batch["first"], batch["piece"]],
+            names=COMPARED_COLUMNS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        size = 0
+        size, crowded = 0, None
         for batch in batches:
             if not batch.num_rows:
                 continue
+            anchors = batch["anchor"].to_numpy()
+            if crowded is not None:
+                cut = int(np.searchsorted(anchors, crowded, side="right"))
+                yield unsolved(batch.slice(0, cut))
+                batch, anchors = batch.slice(cut), anchors[cut:]
+                if not len(anchors):
+                    continue
+                crowded = None
             held.append(batch)
             size += batch["piece"].nbytes
-            if size >= COMPARED:
-                anchors = batch["anchor"].to_numpy()
-                cut = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on
-                if cut or held[0]["anchor"][0] != batch["anchor"][-1]:
-                    held[-1] = batch.slice(0, cut)
-                    yield work_off(pa.Table.from_batches(held))
-                    held = [batch.slice(cut)]
-                    size = held[0]["piece"].nbytes
+            if size < COMPARED:
+                continue
+            cut = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on
+            if cut or held[0]["anchor"][0].as_py() != anchors[-1]:
+                table = pa.Table.from_batches(held)
+                whole = int(np.searchsorted(table["anchor"].to_numpy(), anchors[-1]))
+                yield work_off(table.slice(0, whole))
+                held = [b for b in table.slice(whole).to_batches() if b.num_rows]
+                size = sum(b["piece"].nbytes for b in held)
+            if size > CROWDED:
+                crowded = anchors[-1]
+                for part in held:
+                    yield unsolved(part)
+                held, size = [], 0
         if held:
             yield work_off(pa.Table.from_batches(held))
     return run
@@ -286,23 +315,21 @@ def removed_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     spark = docs.sparkSession
     known = spark.sparkContext.broadcast(repeated_anchors(docs.select("text"), length))
-    found = docs.mapInArrow(_fragments(known, length), SPLIT_SCHEMA).withColumn("piece_hash", F.xxhash64("piece"))
-    places = stored(found, "fragments")
-    kinds = places.groupBy("anchor", "piece_hash", "piece").agg(F.min("id").alias("first"), F.max("id").alias("latest"))
-    kinds = stored(kinds.where("first is not null"), "distinct-fragments")
-    crowded = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWDED).select("anchor")
+    places = stored(docs.mapInArrow(_fragments(known, length), SPLIT_SCHEMA), "fragments")
+    kinds = (places.groupBy("anchor", "piece").agg(F.min("id").alias("first"), F.max("id").alias("latest"))
+             .where("first is not null").withColumn("piece_hash", F.xxhash64("piece")))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    compared = (kinds.join(crowded, "anchor", "left_anti").repartition(parts, "anchor").sortWithinPartitions("anchor")
-                .mapInArrow(_compare(length), "anchor long, piece_hash long, low long, high long, document long"))
+    compared = stored(kinds.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(
+        _compare(length), "anchor long, piece_hash long, low long, high long, document long, piece binary"), "compared")
     # Under a crowded anchor every string is a group of its own, aggregated like any other key.
-    strings = (kinds.join(crowded, "anchor", "left_semi")
-               .select("anchor", "piece_hash", "first", "piece",
+    strings = (compared.where("piece is not null")
+               .select("anchor", "piece_hash", "document", "piece",
                        F.explode(F.sequence(F.lit(0), F.octet_length("piece") - length)).alias("low"))
                .withColumn("string", F.substring("piece", F.col("low") + 1, F.lit(length))))
-    firsts = strings.groupBy("string").agg(F.min("first").alias("document"))
-    compared = compared.union(strings.join(firsts, "string").select(
+    firsts = strings.groupBy("string").agg(F.min("document").alias("document"))
+    compared = compared.where("piece is null").drop("piece").union(strings.drop("document").join(firsts, "string").select(
         "anchor", "piece_hash", F.col("low").cast("long"), (F.col("low") + 1).cast("long"), "document"))
-    return (places.drop("piece").join(compared, ["anchor", "piece_hash"]).where(F.col("document") < F.col("id"))
+    return (places.withColumn("piece_hash", F.xxhash64("piece")).drop("piece").join(compared, ["anchor", "piece_hash"]).where(F.col("document") < F.col("id"))
             .select("id", "text_hash", (F.col("start") + F.col("low")).alias("low"),
                     (F.col("start") + F.col("high") + length - 1).alias("high")))
 
