@@ -43,11 +43,6 @@ def date_key(c: str | Column) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
-def date_key_to_date(c: str | Column) -> Column:
-    """Inverse of :func:`date_key`."""
-    return F.to_date(_col(c).cast("string"), "yyyyMMdd")
-
-
 def iso_week_start(c: str | Column) -> Column:
     """Monday (a date) of the ISO week containing the value."""
     d = F.to_date(_col(c))

@@ -1,8 +1,8 @@
-"""Dimension lookups and size-checked joins.
+"""Joins of facts to dimension slices.
 
-A fact is joined to a dimension slice (only the columns it needs). A slice is
-broadcast only after a row-count check proves it small; otherwise the join
-shuffles both sides and adaptive execution splits hot keys of the fact side.
+A fact is joined to a dimension slice (only the columns it needs). Spark broadcasts a
+slice that is below its size threshold; otherwise the join shuffles both sides and
+adaptive execution splits hot keys of the fact side.
 Rows whose join key is null can never match, yet a shuffle would send them all to
 one task; they get a salt so they spread over many tasks instead.
 """
@@ -11,42 +11,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension slice with at most this many rows may be broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
 # Number of salt values spreading null-key rows over tasks in a shuffled outer join.
 NULL_SALT_BUCKETS = 64
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when the table has at most ``limit`` rows (reads at most limit + 1 rows)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def is_broadcastable(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    return row_count_at_most(df, limit)
-
-
 def join_slice(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: str = "inner",
-               broadcast: bool | None = None, salt_nulls: bool = True,
+               salt_nulls: bool = True,
                salt_by: Sequence[str] | None = None) -> DataFrame:
     """Join a fact to a dimension slice on same-named key columns.
 
-    ``broadcast=True`` hints a broadcast; pass it only for a slice whose size was
-    checked (:func:`is_broadcastable`). ``None`` leaves the choice to Spark, which
-    broadcasts only under ``spark.sql.autoBroadcastJoinThreshold`` and, with
-    adaptive execution, re-plans from the measured shuffle sizes; above the
-    threshold it sort-merges and splits skewed partitions.
-
     In a left join, rows with a null key get a salt derived from ``salt_by``
     (default: all fact columns) so a shuffle spreads them over many tasks. The
     salt is a deterministic hash, so retried tasks route rows identically.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if broadcast:
-        return fact.join(F.broadcast(dim), keys, how)
     if how in ("left", "left_outer", "leftouter") and salt_nulls:
         any_null = None
         for k in keys:
@@ -58,27 +39,3 @@ def join_slice(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: st
         dim_salted = dim.withColumn("_null_salt", F.lit(0))
         return salted.join(dim_salted, keys + ["_null_salt"], how).drop("_null_salt")
     return fact.join(dim, keys, how)
-
-
-def lookup_key(fact: DataFrame, dim: DataFrame, left_on: str | Column, right_on: str,
-               sk: str | Sequence[str], missing: str = "drop", current_only: bool = False,
-               unknown: int = -1, broadcast: bool | None = None,
-               key_name: str = "_lookup_key") -> DataFrame:
-    """Replace a natural key by the dimension's surrogate key(s).
-
-    ``missing``: 'drop' keeps only matches (inner), 'null' keeps misses with null
-    keys, 'unknown' keeps misses with the unknown member's key. With
-    ``current_only`` the dimension is filtered to its current versions *before*
-    the join, so misses stay in the fact. ``left_on`` may be an expression (for
-    text keys); the natural-key column of the fact is kept.
-    """
-    sks = [sk] if isinstance(sk, str) else list(sk)
-    d = dim.filter(F.col("is_current")) if current_only else dim
-    d = d.select(F.col(right_on).alias(key_name), *sks)
-    left_expr = F.col(left_on) if isinstance(left_on, str) else left_on
-    f = fact.withColumn(key_name, left_expr)
-    how = "inner" if missing == "drop" else "left"
-    out = join_slice(f, d, key_name, how, broadcast=broadcast).drop(key_name)
-    if missing == "unknown":
-        out = out.withColumns({c: F.coalesce(F.col(c), F.lit(unknown).cast("long")) for c in sks})
-    return out

@@ -1,28 +1,48 @@
 """Surrogate keys and unknown members.
 
 ``assign_keys`` numbers rows densely (start+1, start+2, ...) in a given order
-without funnelling the table through one task: rows are range-partitioned on the
-order, numbered inside each partition, and shifted by the row counts of the
-partitions before them. The partition counts are a table with one row per
-partition, so broadcasting them is bounded by the partition count, not the data.
-Given the same input and a total order, the keys are the same on every run and
-after any task retry.
+without funnelling the table through one task: rows fall into ranges of the first
+order column, are numbered inside each range, and shifted by the row counts of the
+ranges before. The range bounds are values of the table, fixed while the plan is
+built, so every reader of the plan sees the same ranges. They only spread the work:
+a row's key is its place in the order, whatever the bounds are.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN_KEY = -1
+# More ranges than this only make the plan larger.
+MOST_RANGES = 512
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _range_bounds(df: DataFrame, column: Column, ranges: int) -> list:
+    """Up to ``ranges`` - 1 values of the column, picked by their hash: a repeatable sample."""
+    if ranges < 2:
+        return []
+    picked = (df.select(column.alias("_bound")).where(F.col("_bound").isNotNull())
+              .orderBy(F.xxhash64("_bound"), "_bound").limit(ranges - 1))
+    return sorted({row["_bound"] for row in picked.collect()})
+
+
+def _range_of(column: Column, bounds: list, first: int) -> Column:
+    """``first`` plus the number of sorted bounds up to the value, found by halving."""
+    if not bounds:
+        return F.lit(first)
+    middle = len(bounds) // 2
+    return (F.when(column < F.lit(bounds[middle]), _range_of(column, bounds[:middle], first))
+            .otherwise(_range_of(column, bounds[middle + 1:], first + middle + 1)))
+
+
 def assign_keys(df: DataFrame, key: str, order_by: Sequence[str | Column],
                 start: int | Column = 0, num_partitions: int | None = None) -> DataFrame:
     """Add column ``key`` numbering rows start+1, start+2, ... in ``order_by`` order.
@@ -33,24 +53,22 @@ def assign_keys(df: DataFrame, key: str, order_by: Sequence[str | Column],
 
     ``num_partitions`` (default: the shuffle partition count) is the number of
     key ranges. A lookup table of fixed size can use one range, which needs no
-    sampling pass to find range bounds.
+    pass over the table to find range bounds.
     """
     order = _cols(order_by)
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_key_part", F.spark_partition_id())
-              # monotonically_increasing_id is (partition << 33) + position in partition.
-              .withColumn("_key_pos", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_key_part").cast("long"), 33)))
-    counts = ranged.groupBy("_key_part").agg(F.count(F.lit(1)).alias("_key_n"))
+    base = (start if isinstance(start, Column) else F.lit(int(start))).cast("long")
+    n = min(num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_RANGES)
+    bounds = _range_bounds(df, order[0], n)
+    if not bounds:
+        return df.withColumn(key, base + F.row_number().over(Window.orderBy(*order)))
+    part = F.when(order[0].isNull(), 0).otherwise(_range_of(order[0], bounds, 0))  # null sorts first
+    ranged = df.withColumn("_key_part", part)
     before = Window.orderBy("_key_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_key_part",
-                            F.coalesce(F.sum("_key_n").over(before), F.lit(0)).alias("_key_off"))
-    base = start if isinstance(start, Column) else F.lit(int(start))
-    keyed = ranged.join(F.broadcast(offsets), "_key_part")
-    return (keyed.withColumn(key, (base.cast("long") + F.col("_key_off") + F.col("_key_pos") + 1)
-                             .cast("long"))
+    offsets = (df.select(part.alias("_key_part")).groupBy("_key_part").agg(F.count(F.lit(1)).alias("_key_n"))
+               .select("_key_part", F.coalesce(F.sum("_key_n").over(before), F.lit(0)).alias("_key_off")))
+    place = F.row_number().over(Window.partitionBy("_key_part").orderBy(*order))
+    keyed = ranged.withColumn("_key_pos", place).join(F.broadcast(offsets), "_key_part")  # one row per range
+    return (keyed.withColumn(key, base + F.col("_key_off") + F.col("_key_pos"))
             .drop("_key_part", "_key_pos", "_key_off"))
 
 
@@ -67,6 +85,9 @@ def with_unknown_member(dim: DataFrame, values: dict) -> DataFrame:
     Literal values are cast to the dimension's column types.
     """
     spark = dim.sparkSession
-    cols = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in dim.schema.fields]
+    # As text, a time keeps its wall-clock value in every session time zone.
+    texts = {name: value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value
+             for name, value in values.items()}
+    cols = [F.lit(texts.get(f.name)).cast(f.dataType).alias(f.name) for f in dim.schema.fields]
     member = spark.range(1).select(*cols)
     return dim.unionByName(member)

@@ -30,33 +30,8 @@ def check_primary_key(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         .groupBy("key_value").agg(F.sum("occurrences").cast("long").alias("occurrences"))
 
 
-def check_unique_ci(df: DataFrame, col: str, id_col: str) -> DataFrame:
-    """Text values shared by several ids when case and trailing blanks are
-    ignored: (value_key, ids, first_id)."""
-    g = df.groupBy(text_key(col).alias("value_key")).agg(
-        F.count_distinct(id_col).alias("ids"), F.min(id_col).alias("first_id"))
-    return g.filter(F.col("ids") > 1)
-
-
-def check_foreign_key(child: DataFrame, col: str, parent: DataFrame,
-                      parent_col: str) -> DataFrame:
-    """Child rows whose non-null reference has no parent row."""
-    keys = parent.select(F.col(parent_col).alias(col)).distinct()
-    return child.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
-
-
 def count_nulls(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row per column: (column_name, null_rows), from a single aggregate."""
     agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
     stack = ", ".join(f"'{c}', `{c}`" for c in cols)
     return agg.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, null_rows)")
-
-
-def check_predicate(df: DataFrame, ok: Column) -> DataFrame:
-    """Rows where the predicate is false; a null predicate passes."""
-    return df.filter(~F.coalesce(ok, F.lit(True)))
-
-
-def too_wide(col: str, width: int) -> Column:
-    """Text longer than ``width`` characters without trailing blanks."""
-    return trimmed_length(col) > F.lit(width)

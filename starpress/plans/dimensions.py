@@ -78,7 +78,7 @@ def dim_action_rejects(audit_events: DataFrame) -> DataFrame:
     counts = (audit_events.groupBy(text_key("action").alias("action_key"))
               .agg(F.min(rtrim_blanks("action")).alias("action"), F.count(F.lit(1)).alias("rows")))
     return (counts.filter(exceeds_width("action", ACTION_WIDTH))
-            .select("action", "rows", F.lit("action_too_long").alias("reason")))
+            .select("action", "rows", F.lit("too_long").alias("reason")))
 
 
 # ---------------------------------------------------------------- categories and tags
@@ -100,9 +100,9 @@ def dim_tag(tags: DataFrame) -> DataFrame:
                         F.lit(1).cast("short").alias("security_level"))
 
 
-def width_rejects(df: DataFrame, key: str, column: str, width: int, reason: str) -> DataFrame:
-    return (df.filter(exceeds_width(column, width))
-            .select(F.col(key), F.col(column), F.lit(reason).alias("reason")))
+def name_rejects(lookup: DataFrame, width: int) -> DataFrame:
+    """Rows of a lookup table (id, name) whose name is too long for its dimension."""
+    return lookup.filter(exceeds_width("name", width)).withColumn("reason", F.lit("too_long"))
 
 
 # ---------------------------------------------------------------- articles
@@ -126,12 +126,12 @@ def dim_article(articles: DataFrame) -> DataFrame:
 
 
 def dim_article_rejects(articles: DataFrame) -> DataFrame:
-    reason = (F.when(exceeds_width("title", TITLE_WIDTH), "title_too_long")
-              .when(F.col("status").isNull(), "status_null")
-              .when(~F.col("status").between(STATUS_MIN, STATUS_MAX), "status_out_of_range")
-              .when(F.col("security_level").isNull(), "level_null")
+    reason = (F.when(exceeds_width("title", TITLE_WIDTH), "too_long")
+              .when(F.col("status").isNull(), "status")
+              .when(~F.col("status").between(STATUS_MIN, STATUS_MAX), "status")
+              .when(F.col("security_level").isNull(), "level")
               .when(~F.col("security_level").between(LEVEL_MIN, LEVEL_MAX),
-                    "level_out_of_range"))
+                    "level"))
     return (articles.select("article_id", "title", "status", "security_level")
             .withColumn("reason", reason).filter(F.col("reason").isNotNull()))
 
@@ -166,7 +166,7 @@ def dim_user(users: DataFrame, roles: DataFrame,
 
 def dim_user_rejects(users: DataFrame, roles: DataFrame) -> DataFrame:
     joined = users_with_roles(users.select("user_id", "role_id"), roles)
-    reason = F.when(F.col("role_level").isNull(), "unknown_role").otherwise("level_out_of_range")
+    reason = F.when(F.col("role_level").isNull(), "role").otherwise("level")
     return (joined.filter(~F.col("in_dimension"))
             .select("user_id", "role_id", "role_level", reason.alias("reason")))
 

@@ -29,6 +29,8 @@ from ..operators.keys import UNKNOWN_KEY
 AUDIT_FACT_COLUMNS = ["log_id", "user_sk", "article_sk", "action_sk", "category_sk", "tag_sk",
                       "department_sk", "date_id", "process_time", "is_escalated",
                       "article_word_count"]
+AUDIT_REJECT_COLUMNS = ["log_id", "event_ts", "action", "user_id", "article_id", "reason"]
+VIEW_REJECT_COLUMNS = ["view_id", "event_ts", "article_id", "user_id", "reason"]
 VIEW_FACT_COLUMNS = ["view_id", "user_sk", "article_sk", "department_sk", "date_id",
                      "view_duration", "is_anonymous", "security_level"]
 
@@ -94,11 +96,11 @@ def stage_audit_events(audit_events: DataFrame, articles: DataFrame, users: Data
               .transform(lambda d: join_slice(d, actors, "user_id", "left", salt_nulls=False))
               .transform(lambda d: join_slice(d, action_slice(dims["dim_action"]),
                                               "action_key", "left", salt_nulls=False)))
-    reason = (F.when(~in_calendar_ts(), "date_outside_calendar")
-              .when(F.col("article_sk").isNull(), "article_not_in_dimension")
-              .when(F.col("user_sk").isNull(), "actor_not_current_user")
-              .when(F.col("department_sk").isNull(), "actor_department_not_current")
-              .when(F.col("action_sk").isNull(), "action_not_in_dimension"))
+    reason = (F.when(~in_calendar_ts(), "date")
+              .when(F.col("article_sk").isNull(), "article")
+              .when(F.col("user_sk").isNull(), "actor")
+              .when(F.col("department_sk").isNull(), "department")
+              .when(F.col("action_sk").isNull(), "action"))
     return staged.select(
         "log_id", "user_sk", "article_sk", "action_sk", "category_sk", "tag_sk",
         "department_sk", date_key("event_ts").alias("date_id"),
@@ -119,8 +121,7 @@ def fact_audit_log_rejects(audit_events: DataFrame, articles: DataFrame, users:
                            dims: dict[str, DataFrame]) -> DataFrame:
     """Workflow events not loaded, with the first reason that applies."""
     staged = stage_audit_events(audit_events, articles, users, dims)
-    return staged.filter(F.col("reason").isNotNull()).select(
-        "log_id", "event_ts", "user_id", "article_id", "action", "reason")
+    return staged.filter(F.col("reason").isNotNull()).select(*AUDIT_REJECT_COLUMNS)
 
 
 # ---------------------------------------------------------------- readership fact
@@ -151,8 +152,8 @@ def stage_view_events(view_events: DataFrame, users: DataFrame, roles: DataFrame
     readers = reader_slice(users, roles, dims["dim_user"], dims["dim_department"])
     staged = join_slice(ev, arts, "article_id", "left", salt_nulls=False)
     staged = join_slice(staged, readers, "user_id", "left", salt_by=["view_id"])
-    reason = (F.when(~in_calendar_ts(), "date_outside_calendar")
-              .when(F.col("article_sk").isNull(), "article_not_in_dimension"))
+    reason = (F.when(~in_calendar_ts(), "date")
+              .when(F.col("article_sk").isNull(), "article"))
     anonymous = F.col("user_id").isNull()
     unknown = F.lit(UNKNOWN_KEY).cast("long")
     return staged.select(
@@ -179,5 +180,4 @@ def fact_article_view(view_events: DataFrame, users: DataFrame, roles: DataFrame
 def fact_article_view_rejects(view_events: DataFrame, users: DataFrame, roles: DataFrame,
                               dims: dict[str, DataFrame]) -> DataFrame:
     staged = stage_view_events(view_events, users, roles, dims)
-    return staged.filter(F.col("reason").isNotNull()).select(
-        "view_id", "event_ts", "user_id", "article_id", "reason")
+    return staged.filter(F.col("reason").isNotNull()).select(*VIEW_REJECT_COLUMNS)

@@ -16,6 +16,7 @@ from ..operators.scd import (as_of_join, interval_problems, scd0_merge, scd1_mer
                              with_open_start)
 from ..session import checkpoint_root
 from ..sources import Source
+from ..sources.sinks import publish, publish_staged
 from . import dimensions as D
 from . import facts as FCT
 from .star import Star
@@ -40,15 +41,16 @@ def stage_user_changes(changes: DataFrame, roles: DataFrame, dim_user: DataFrame
     ch = join_slice(ch, cur, "user_id", "left")
     ch = ch.withColumn("security_level", F.col("_role_level").cast("short"))
     # Two changes of one user at one instant that differ in a tracked attribute conflict.
-    per_instant = (ch.filter(F.col("_cur_from").isNotNull() & F.col("_role_level").isNotNull())
+    # Changes that are invalid by themselves don't count.
+    per_instant = (ch.filter(F.col("_cur_from").isNotNull() & F.col("_role_level").between(0, 255))
                    .groupBy("user_id", "changed_at")
                    .agg(F.count_distinct(F.struct(*USER_TRACKED)).alias("_variants")))
     ch = ch.join(per_instant, ["user_id", "changed_at"], "left")
     reason = (F.when(F.col("_cur_from").isNull(), "unknown_user")
               .when(F.col("_role_level").isNull(), "unknown_role")
-              .when(~F.col("_role_level").between(0, 255), "level_out_of_range")
-              .when(F.col("_variants") > 1, "conflicting_change")
-              .when(F.col("changed_at") <= F.col("_cur_from"), "not_after_current_version"))
+              .when(~F.col("_role_level").between(0, 255), "level")
+              .when(F.col("_variants") > 1, "conflict")
+              .when(F.col("changed_at") <= F.col("_cur_from"), "too_early"))
     return ch.withColumn("reason", reason).drop("_role_level", "_variants")
 
 
@@ -62,29 +64,37 @@ def merge_user_changes(dim_user: DataFrame, changes: DataFrame, roles: DataFrame
                              "change_reason": F.lit(CHANGE_REASON)})
 
 
-def user_change_rejects(spark: SparkSession, root: str) -> DataFrame:
-    star = Star(spark, root)
+def rejected_user_changes(star: Star) -> DataFrame:
     staged = stage_user_changes(star.src.user_changes, star.src.security_roles, star.dim_user)
     return staged.filter(F.col("reason").isNotNull()).select("change_id", "user_id",
                                                              "changed_at", "reason")
 
 
+def user_change_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Staff changes that the versioned user dimension did not take over, with the reason."""
+    return publish("user_change_rejects", rejected_user_changes(Star(spark, root)), out=out)
+
+
 def merged_user_dimension(star: Star) -> DataFrame:
     return merge_user_changes(star.dim_user, star.src.user_changes, star.src.security_roles)
 
 
-def scd2_user_merge(spark: SparkSession, root: str) -> DataFrame:
-    """User dimension after the staff change feed: every version, old ones closed."""
-    return merged_user_dimension(Star(spark, root)).select(*USER_VERSION_COLUMNS)
+def scd2_user_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """User dimension after the staff change feed: every version, old ones closed.
+    Writes the new dimension and the changes it did not apply."""
+    star = Star(spark, root)
+    return publish("scd2_user_merge", merged_user_dimension(star).select(*USER_VERSION_COLUMNS),
+                   rejected_user_changes(star), out=out)
 
 
-def user_history_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    """The versioned user dimension rebuilt from the whole change feed.
+def user_history_rebuild(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The versioned user dimension rebuilt from the whole change feed, in a new location.
 
     The merge orders each user's changes by time, so the result does not depend
     on arrival order or on how the feed was split into batches.
     """
-    return merged_user_dimension(Star(spark, root)).select(*USER_VERSION_COLUMNS)
+    return publish("user_history_rebuild",
+                   merged_user_dimension(Star(spark, root)).select(*USER_VERSION_COLUMNS), out=out)
 
 
 def user_snapshot_as_of(spark: SparkSession, root: str,
@@ -129,9 +139,9 @@ def user_department_history(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_article_updates(updates: DataFrame) -> DataFrame:
     u = distinct_by_key(updates, "update_id")
-    reason = (F.when(exceeds_width("title", D.TITLE_WIDTH), "title_too_long")
+    reason = (F.when(exceeds_width("title", D.TITLE_WIDTH), "too_long")
               .when(F.col("status").isNull() | ~F.col("status").between(0, 4),
-                    "status_out_of_range"))
+                    "status"))
     return u.withColumn("reason", reason)
 
 
@@ -150,20 +160,22 @@ def latest_article_values(updates: DataFrame) -> DataFrame:
                     F.col("_body.content").alias("content"))
 
 
-def scd1_article_merge(spark: SparkSession, root: str) -> DataFrame:
+def scd1_article_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Article dimension after the edit feed: latest values overwrite, keys kept,
-    new articles added."""
+    new articles added. Writes the new dimension and the edits it ignored."""
     star = Star(spark, root)
     latest = latest_article_values(star.src.article_updates)
     merged = scd1_merge(star.dim_article, latest, "article_id", "article_sk",
                         ["title", "content", "status", "security_level"],
                         keep_if_null=["content"])
-    return merged.select("article_sk", "article_id", "title", "content", "status",
-                         "security_level")
+    return publish("scd1_article_merge",
+                   merged.select("article_sk", "article_id", "title", "content", "status", "security_level"),
+                   article_update_rejects(star.src.article_updates), out=out)
 
 
-def article_update_rejects(spark: SparkSession, root: str) -> DataFrame:
-    staged = stage_article_updates(Source(spark, root).article_updates)
+def article_update_rejects(updates: DataFrame) -> DataFrame:
+    """Article edits that the merge ignores, with the reason."""
+    staged = stage_article_updates(updates)
     return staged.filter(F.col("reason").isNotNull()).select("update_id", "article_id",
                                                              "updated_at", "reason")
 
@@ -173,10 +185,11 @@ def article_update_rejects(spark: SparkSession, root: str) -> DataFrame:
 ACTION_MERGE_CUTOFF = dt.datetime(2025, 1, 1)
 
 
-def dim_action_merge(spark: SparkSession, root: str,
-                     cutoff: dt.datetime = ACTION_MERGE_CUTOFF) -> DataFrame:
+def dim_action_merge(spark: SparkSession, root: str, cutoff: dt.datetime = ACTION_MERGE_CUTOFF,
+                     out: str | None = None) -> DataFrame:
     """Action dimension built from the log before ``cutoff``, merged with the
-    actions first seen from ``cutoff`` on; existing rows never change."""
+    actions first seen from ``cutoff`` on; existing rows never change. Writes the
+    dimension and the over-long actions."""
     audit = Source(spark, root).audit_events.select("action", "event_ts")
     t = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     start = D.dim_action(audit.filter(F.col("event_ts") < t))
@@ -187,7 +200,8 @@ def dim_action_merge(spark: SparkSession, root: str,
     dim = start.withColumn("action_key", text_key("action"))
     merged = scd0_merge(dim, incoming.withColumn("action_sk", F.lit(None).cast("long")),
                         "action_key", "action_sk")
-    return merged.select("action_sk", "action", "security_level")
+    return publish("dim_action_merge", merged.select("action_sk", "action", "security_level"),
+                   D.dim_action_rejects(audit), out=out)
 
 
 # ---------------------------------------------------------------- as-of facts
@@ -209,21 +223,38 @@ def user_versions_for_lookup(star: Star, check: bool = True) -> DataFrame:
                                            "valid_from", "valid_to"), "user_id")
 
 
-def fact_audit_log_as_of(spark: SparkSession, root: str) -> DataFrame:
-    """Workflow fact whose actor key and clearance are the version valid at
-    event time; other columns as in the workflow fact."""
-    star = Star(spark, root)
+def stage_audit_as_of(star: Star) -> DataFrame:
+    """All distinct workflow events with the actor's version valid at event time in place of
+    the current one, and ``reason`` (null when the event loads)."""
     versions = user_versions_for_lookup(star).select(
         "user_id", F.col("user_sk").alias("_v_sk"), F.col("security_level").alias("_v_level"),
         "lookup_from", "valid_to")
-    base = FCT.stage_audit_events(star.src.audit_events.filter(FCT.in_calendar_ts()),
-                                  star.src.articles, star.src.newsroom_users, star.dims)
-    base = base.filter(F.col("reason").isNull())
-    j = as_of_join(base, versions, "user_id", "event_ts", "inner")
-    return j.select("log_id", F.col("_v_sk").alias("user_sk"), "article_sk", "action_sk",
-                    "category_sk", "tag_sk", "department_sk", "date_id", "process_time",
-                    (F.col("_v_level") < F.col("article_level")).alias("is_escalated"),
-                    "article_word_count")
+    base = FCT.stage_audit_events(star.src.audit_events, star.src.articles, star.src.newsroom_users,
+                                  star.dims)
+    j = as_of_join(base, versions, "user_id", "event_ts", "left")
+    reason = F.coalesce("reason", F.when(F.col("_v_sk").isNull(), "actor"))
+    return j.withColumns({"user_sk": F.col("_v_sk"), "user_level": F.col("_v_level"), "reason": reason,
+                          "is_escalated": F.col("_v_level") < F.col("article_level")}).drop("_v_sk", "_v_level")
+
+
+def fact_audit_log_as_of(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Workflow fact whose actor key and clearance are the version valid at
+    event time; other columns as in the workflow fact. Writes the fact by event
+    month and the events not loaded."""
+    staged = stage_audit_as_of(Star(spark, root))
+    return publish_staged("fact_audit_log_as_of", staged, FCT.AUDIT_FACT_COLUMNS, FCT.AUDIT_REJECT_COLUMNS, out=out)
+
+
+def action_clearance_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Workflow actions by staff whose clearance at that time was below the level the
+    action itself requires."""
+    star = Star(spark, root)
+    required = star.dim_action.select("action_sk", F.col("action").alias("_spelling"),
+                                      F.col("security_level").alias("required_level"))
+    loaded = stage_audit_as_of(star).where("reason is null")
+    return (join_slice(loaded, required, "action_sk").where(F.col("user_level") < F.col("required_level"))
+            .select("log_id", "event_ts", "user_id", "article_id", F.col("_spelling").alias("action"),
+                    F.col("user_level").cast("short").alias("actor_level"), "required_level"))
 
 
 def fact_article_view_as_of(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from ..session import scratch_path
 from ..sources import REFERENCES, SOURCE_TABLES, Source
 from ..sources.sinks import join_path, read_if_exists, write_by_month, write_table
 from . import facts as FCT
-from .star import Star
+from .star import Star, stored_dimensions
 
 # Tables whose repeated deliveries of a key are dropped on ingest.
 DEDUP_KEYS = {"audit_events": ["log_id"], "view_events": ["view_id"],
@@ -156,6 +156,12 @@ def _ts(value: dt.datetime) -> F.Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def last_commit(spark: SparkSession, state_root: str) -> dt.datetime | None:
+    """The arrival point up to which reads are loaded, or None before the first commit."""
+    commits = read_if_exists(spark, join_path(state_root, "commits"))
+    return commits.agg(F.max("committed_to")).first()[0] if commits is not None else None
+
+
 def load_view_batch(spark: SparkSession, root: str, state_root: str,
                     batch_end: dt.datetime) -> int:
     """Load reads received after the last committed point up to ``batch_end``.
@@ -168,27 +174,26 @@ def load_view_batch(spark: SparkSession, root: str, state_root: str,
     """
     fact_path = join_path(state_root, "fact_article_view")
     commits_path = join_path(state_root, "commits")
-    dims = {name: spark.read.parquet(join_path(state_root, "dims", name))
-            for name in ("dim_date", "dim_action", "dim_category", "dim_tag", "dim_article",
-                         "dim_user", "dim_department")}
-    commits = read_if_exists(spark, commits_path)
-    last = commits.agg(F.max("committed_to")).first()[0] if commits is not None else None
+    dims = stored_dimensions(spark, root, state_root)
+    last = last_commit(spark, state_root)
     src = Source(spark, root)
     arrived = src.view_events.filter(F.col("received_at") <= _ts(batch_end))
     if last is not None:
         arrived = arrived.filter(F.col("received_at") > _ts(last))
-    batch = FCT.fact_article_view(arrived, src.newsroom_users, src.security_roles, dims) \
-        .withColumn("month_id", (F.col("date_id") / 100).cast("int"))
+    arrived_rows = FCT.fact_article_view(arrived, src.newsroom_users, src.security_roles, dims) \
+        .withColumn("month_id", (F.col("date_id") / 100).cast("int")).cache()
+    batch = arrived_rows
     existing = read_if_exists(spark, fact_path)
     if existing is not None:
-        months = batch.select("month_id").distinct()
-        loaded = existing.join(months, "month_id", "left_semi").select("view_id")
-        batch = batch.join(loaded, "view_id", "left_anti")
-    batch = batch.cache()
+        # At most one row per calendar month; as literals they prune the fact's partitions.
+        months = [r["month_id"] for r in arrived_rows.select("month_id").distinct().collect()]
+        loaded = existing.where(F.col("month_id").isin(months)).select("view_id")
+        batch = batch.join(loaded, "view_id", "left_anti").cache()
     appended = batch.count()
     if appended:
         batch.write.mode("append").partitionBy("month_id").parquet(fact_path)
     batch.unpersist()
+    arrived_rows.unpersist()
     spark.range(1).select(_ts(batch_end).alias("committed_to"),
                           F.lit(appended).cast("long").alias("rows")) \
         .write.mode("append").parquet(commits_path)
@@ -201,18 +206,14 @@ def incremental_view_load(spark: SparkSession, root: str, state_root: str | None
     the last committed arrival point until the log is caught up, and return the
     fact. Dimensions come from the first full load and are stored once."""
     state_root = state_root or scratch_path(spark, "incremental-views")
-    if read_if_exists(spark, join_path(state_root, "dims", "dim_article")) is None:
-        for name, dim in Star(spark, root).dims.items():
-            write_table(dim, join_path(state_root, "dims", name))
+    stored_dimensions(spark, root, state_root)
     bounds = Source(spark, root).view_events.agg(F.min("received_at").alias("lo"),
                                                  F.max("received_at").alias("hi")).first()
     if bounds["lo"] is not None:
-        end = bounds["lo"]
-        while True:
+        end = last_commit(spark, state_root) or bounds["lo"]
+        while end < bounds["hi"] or last_commit(spark, state_root) is None:
             end = min(end + dt.timedelta(days=batch_days), bounds["hi"])
             load_view_batch(spark, root, state_root, end)
-            if end >= bounds["hi"]:
-                break
     fact = read_if_exists(spark, join_path(state_root, "fact_article_view"))
     if fact is None:
         return Star(spark, root).fact_article_view.limit(0)

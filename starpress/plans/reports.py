@@ -8,13 +8,18 @@ anonymous reader) are therefore collapsed before any join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import count_true, ratio, rtrim_blanks, text_key, trunc_div
 from ..operators.joins import join_slice
 from ..operators.keys import UNKNOWN_KEY
+from ..session import scratch_path
+from ..sources.sinks import join_path, write_table
 from . import facts as FCT
+from .jobs import write_warehouse
 from .star import Star
 
 
@@ -189,3 +194,24 @@ def reader_level_distribution(spark: SparkSession, root: str) -> DataFrame:
         .alias("readers"))
     return g.select("security_level", F.col("reads").cast("long"),
                     F.col("anonymous_reads").cast("long"), F.col("readers").cast("long"))
+
+
+def stored_warehouse_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the warehouse once, then make the workflow and readership reports from the
+    stored tables alone. Writes both reports and the row count of every stored table."""
+    out = out or scratch_path(spark, "stored-warehouse")
+    paths = write_warehouse(Star(spark, root), join_path(out, "warehouse"))
+    tables = {name: spark.read.parquet(path) for name, path in paths.items()}
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, df in tables.items()]
+    write_table(reduce(DataFrame.union, counts), join_path(out, "row_counts"))
+    workflow = workflow_report_from(tables["fact_audit_log"], tables["dim_department"], tables["dim_action"])
+    readership = readership_report_from(tables["fact_article_view"], tables["dim_article"])
+    workflow = spark.read.parquet(write_table(workflow, join_path(out, "workflow_report")))
+    readership = spark.read.parquet(write_table(readership, join_path(out, "readership_report")))
+    return workflow.select(
+        F.lit("workflow").alias("report"), F.col("department").alias("subject"), "action",
+        F.col("event_count").alias("events"), F.col("escalated_events").alias("flagged"),
+        F.col("avg_process_time_sec").cast("long").alias("avg_sec")).union(readership.select(
+            F.lit("readership"), "title", F.lit(None).cast("string"), "total_views", "anonymous_views",
+            F.col("avg_duration_sec").cast("long")))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions import dim_date
 from ..sources import Source
+from ..sources.sinks import join_path, read_if_exists, write_table
 from . import dimensions as D
 from . import facts as FCT
 
@@ -97,3 +98,20 @@ class Star:
         """All nine warehouse tables, dimensions first."""
         return {**self.dims, "fact_audit_log": self.fact_audit_log,
                 "fact_article_view": self.fact_article_view}
+
+
+DIM_NAMES = ("dim_date", "dim_action", "dim_category", "dim_tag", "dim_article", "dim_user",
+             "dim_department")
+
+
+def stored_dimensions(spark: SparkSession, source_root: str, state_root: str) -> dict[str, DataFrame]:
+    """Dimensions of the first full load, written once below ``state_root``.
+
+    A marker written last tells that all are there; a load stopped before it starts over.
+    """
+    marker = join_path(state_root, "dims_complete")
+    if read_if_exists(spark, marker) is None:
+        for name, dim in Star(spark, source_root).dims.items():
+            write_table(dim, join_path(state_root, "dims", name))
+        write_table(spark.range(1), marker)
+    return {n: spark.read.parquet(join_path(state_root, "dims", n)) for n in DIM_NAMES}

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from ..session import scratch_path
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write a table as Parquet; returns the path."""
@@ -22,7 +24,7 @@ def month_id(date_id_col: str = "date_id"):
 
 def write_by_month(df: DataFrame, path: str, id_col: str, mode: str = "overwrite",
                    num_partitions: int | None = None) -> str:
-    """Write a fact partitioned by ``month_id`` with rows sorted by date key.
+    """Write a fact partitioned by ``month_id`` with rows sorted by date key in every file.
 
     Rows are range-partitioned on (date_id, id) so each task writes a contiguous
     stretch of days into few month folders, and a busy day is still split over
@@ -33,11 +35,37 @@ def write_by_month(df: DataFrame, path: str, id_col: str, mode: str = "overwrite
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (df.withColumn("month_id", month_id())
                 .repartitionByRange(n, "date_id", id_col)
-                .sortWithinPartitions("date_id", id_col))
+                .sortWithinPartitions("month_id", "date_id", id_col))
     laid_out.write.mode(mode).partitionBy("month_id").parquet(path)
     return path
 
 
+def publish(name: str, table: DataFrame, rejects: DataFrame | None = None,
+            out: str | None = None) -> DataFrame:
+    """Write a result below ``out`` (default: a new folder below the shared checkpoint
+    location) and return the stored table.
+
+    The rows the load left out go to ``rejects`` beside it, each with its reason.
+    """
+    out = out or scratch_path(table.sparkSession, name)
+    if rejects is not None:
+        write_table(rejects, join_path(out, "rejects"))
+    return table.sparkSession.read.schema(table.schema).parquet(write_table(table, join_path(out, name)))
+
+
+def publish_staged(name: str, staged: DataFrame, columns: list[str], reject_columns: list[str],
+                   out: str | None = None) -> DataFrame:
+    """Write a fact by event month and the events not loaded (those with a ``reason``),
+    and return the stored fact. ``columns`` starts with the fact's id."""
+    out = out or scratch_path(staged.sparkSession, name)
+    staged = staged.select(*dict.fromkeys([*columns, *reject_columns])).persist()
+    write_table(staged.where("reason is not null").select(*reject_columns), join_path(out, "rejects"))
+    fact = staged.where("reason is null").select(*columns)
+    path = write_by_month(fact, join_path(out, name), columns[0])
+    staged.unpersist()
+    return staged.sparkSession.read.schema(fact.schema).parquet(path).select(*columns)
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     try:

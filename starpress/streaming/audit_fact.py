@@ -13,25 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import facts as FCT
-from ..plans.star import Star
+from ..plans.star import Star, stored_dimensions
 from ..session import scratch_path
 from ..sources import Source
-from ..sources.sinks import join_path, read_if_exists, write_table
+from ..sources.sinks import join_path, read_if_exists
 from .common import earlier_batches, read_stream, run_to_end, write_batch
 
-DIM_NAMES = ("dim_date", "dim_action", "dim_category", "dim_tag", "dim_article", "dim_user",
-             "dim_department")
-
-
-def stored_dimensions(spark: SparkSession, root: str, state_root: str) -> dict[str, DataFrame]:
-    """Dimensions of the first full load, written once below ``state_root``."""
-    first = join_path(state_root, "dims", "dim_article")
-    if read_if_exists(spark, first) is None:
-        for name, dim in Star(spark, root).dims.items():
-            write_table(dim, join_path(state_root, "dims", name))
-    return {n: spark.read.parquet(join_path(state_root, "dims", n)) for n in DIM_NAMES}
-
-
 def streaming_audit_fact(spark: SparkSession, root: str,
                          state_root: str | None = None) -> DataFrame:
     """Stream the audit log into the workflow fact and return the fact."""

@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import SOURCE_TABLES
+from ..sources.reader import table_path
 from ..sources.sinks import join_path, read_if_exists
 
 
 def read_stream(spark: SparkSession, root: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A source table as a stream, with its declared schema."""
-    reader = (spark.readStream.schema(SOURCE_TABLES[name].schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """A source table (one file, or a folder of part files) as a stream, with its declared schema."""
+    reader = spark.readStream.schema(SOURCE_TABLES[name].schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    # A stream reads folders only; as a pattern, the path can also be a single file.
+    return reader.parquet(table_path(root, name).replace(f"{name}.parquet", f"{name}[.]parquet"))
 
 
 def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None],
