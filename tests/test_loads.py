@@ -145,12 +145,15 @@ def test_checks_of_the_source(spark, odd):
     repeated = {str(k): keys.count(k) for k in set(keys) if keys.count(k) > 1}
     found = audits.check_primary_keys(spark, odd).where("table_name = 'audit_events'").collect()
     assert {r.key_value: r.occurrences for r in found} == repeated
-    users = {r.user_id for r in src.newsroom_users.collect()}
-    orphans = sum(r.user_id not in users for r in src.audit_events.collect())
-    rows = [r.asDict() for r in audits.check_foreign_keys(spark, odd).collect()]
-    assert any(orphans in row.values() and {"audit_events", "user_id"} <= set(row.values()) for row in rows)
-    assert audits.check_not_null(spark, odd).count() > 30
-    assert all(0 in r.asDict().values() for r in audits.check_fact_foreign_keys(spark, odd).collect())
+    articles = {r.article_id for r in src.articles.select("article_id").collect()}
+    orphans = [r.article_id for r in src.view_events.collect() if r.article_id not in articles]
+    found = {r.child: r for r in audits.check_foreign_keys(spark, odd).collect()}
+    assert found["view_events.article_id"].orphan_rows == len(orphans)
+    assert found["view_events.article_id"].orphan_values == len(set(orphans))
+    nulls = {(r.table_name, r.column_name): r.null_rows for r in audits.check_not_null(spark, odd).collect()}
+    for (table, column), n in nulls.items():
+        assert n == src.table(table).where(F.col(column).isNull()).count()
+    assert all(r.orphan_rows == 0 for r in audits.check_fact_foreign_keys(spark, odd).collect())
 
 
 def test_a_broken_dimension_is_found(spark):
