@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # how the vocabulary writes a blank
 LITERAL_SPACE = "\ud800"  # stands for that character where a text itself holds it; no valid text has it
 LONGEST_UNIT = 48  # longer units are cut; this keeps path sums within double precision
-UNITS_AT_ONCE = 400_000
+UNITS_AT_ONCE = 250_000
 _PRIME = np.uint64(0x100000001B3)
 
 
