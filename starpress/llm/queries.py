@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starpress.sources.reader import table_path
 
-from . import fuzzy_fingerprints, hidden_markov, language, mixing, page_text, pieces, repeated_passages, sharding, vector_neighbours
+from . import fuzzy_fingerprints, hidden_markov, language, mixing, page_text, pieces, repeated_passages, sharding, text_search, vector_neighbours
 from .common import id_remainder
 
 
@@ -36,6 +36,12 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
                     F.lit(None).cast("int").alias("grown_shard")))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best BM25 matches in all documents for every twentieth document's whole text."""
+    docs = _table(spark, root, "documents")
+    return text_search.search(docs, docs.where(F.col("doc_id") % 20 == 0))
+
+
 def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words each document gives to a mix of all sources weighted 5, 2, 1."""
     return (mixing.mix(_table(spark, root, "documents"))
