@@ -31,7 +31,7 @@ from .common import WORD, stored
 K1, B = 1.2, 0.75
 SHARD_WORDS = 8_000_000   # words in a shard; bounds a task's memory
 QUERY_TERMS = 4_000_000   # query terms that a task holds beside a shard
-BLOCK = 32                # documents that share a score bound
+BLOCK = 128               # documents that share a score bound
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
