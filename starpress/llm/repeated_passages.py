@@ -37,6 +37,7 @@ SLICE_BITS = 15
 LONGEST_RUN = 256  # strings per fragment
 PART = 1 << 20  # bytes of text handled at once
 COMPARED = 1 << 19  # bytes of fragments compared at once; small, so that the arrays stay in cache
+MERGED = 1 << 26  # bytes of fragments searched for copies at once
 # An anchor whose different fragments have more bytes than this is compared string by string.
 CROWDED = 1 << 24
 SPLIT_SCHEMA = "anchor long, piece binary, id long, text_hash long, start long"
@@ -171,6 +172,24 @@ def _fragments(known: object, length: int):
     return run
 
 
+def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per different fragment among those held at once, with its first and last document."""
+    def work_off(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = pa.Table.from_batches(held).group_by(["anchor", "piece"]).aggregate([("id", "min"), ("id", "max")])
+        return iter(merged.select(["anchor", "piece", "id_min", "id_max"])
+                    .rename_columns(["anchor", "piece", "first", "latest"]).to_batches())
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= MERGED:
+            yield from work_off(held)
+            held, size = [], 0
+    if held:
+        yield from work_off(held)
+
+
 def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffix order of the circular text, exact to ``depth`` symbols (0 to 256), and its
     Burrows-Wheeler transform."""
@@ -316,10 +335,14 @@ def removed_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     spark = docs.sparkSession
     known = spark.sparkContext.broadcast(repeated_anchors(docs.select("text"), length))
     places = stored(docs.mapInArrow(_fragments(known, length), SPLIT_SCHEMA), "fragments")
-    kinds = (places.groupBy("anchor", "piece").agg(F.min("id").alias("first"), F.max("id").alias("latest"))
-             .where("first is not null").withColumn("piece_hash", F.xxhash64("piece")))
+    # Copies are merged before the shuffle; a piece's rows then meet where its anchor lies.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    compared = stored(kinds.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(
+    kinds = (places.select("anchor", "piece", "id")
+             .mapInArrow(_merge_copies, "anchor long, piece binary, first long, latest long")
+             .repartition(parts, "anchor")
+             .groupBy("anchor", "piece").agg(F.min("first").alias("first"), F.max("latest").alias("latest"))
+             .where("first is not null").withColumn("piece_hash", F.xxhash64("piece")))
+    compared = stored(kinds.sortWithinPartitions("anchor").mapInArrow(
         _compare(length), "anchor long, piece_hash long, low long, high long, document long, piece binary"), "compared")
     # Under a crowded anchor every string is a group of its own, aggregated like any other key.
     strings = (compared.where("piece is not null")
