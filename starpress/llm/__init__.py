@@ -3,6 +3,7 @@
 Each module holds one operator with its own interface over DataFrames:
 
 * ``sharding``          - contiguous shards of near-equal size
+* ``text_search``       - exact BM25 top-k search
 * ``vector_neighbours`` - near-duplicate embeddings by neighbour-graph refinement
 * ``hidden_markov``     - a hidden Markov language model and text likelihoods
 * ``pieces``            - sampled subword segmentation and lossless decoding
