@@ -1,16 +1,13 @@
-"""Near-duplicate embeddings by refining a neighbour graph (NN-descent).
+"""Near-duplicate embeddings by comparing the vectors that share a cell of random hyperplanes.
 
 1. Equal vectors become one point. Points of a label are put into cells by the sides of random
-   hyperplanes on which they lie, several times over, and get their best neighbours within each
-   cell. The number of times follows from the hyperplanes per cell, so that two linked vectors
-   miss each other in all of them with a probability below one in a million.
-2. Neighbours of neighbours are compared, and each point keeps the best found, until the lists
-   stop changing.
-3. A list that is full of links is saturated: it may hide more. Such lists are enlarged to the
-   whole cluster around the point. Clusters are compared in blocks, in double precision, and
-   only links at or above the threshold count.
-4. A sample of points is compared with all others. If the graph missed links, the search
-   starts again with more cells.
+   hyperplanes on which they lie, several times over. The number of times follows from the
+   hyperplanes per cell, so that two linked vectors miss each other in all of them with a
+   probability below one in a million, whatever the other vectors look like.
+2. All points of a cell are compared, in blocks and in double precision. A link counts in the
+   first cell that its two points share.
+3. The number of hyperplanes is chosen per label from the cells they would give: a label of
+   similar vectors crowds its cells and gets more of them, a small label is compared whole.
 """
 
 from __future__ import annotations
@@ -21,20 +18,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import stored
 from .graph import components
 
-NEIGHBOURS = 12  # per list
-CELL = 64  # points aimed at per cell
-COMPARED = 256  # points compared at once within a cell
-BLOCK = 512  # points compared at once within a cluster
-NEAR = 0.93  # neighbours below this cosine lead nowhere near a link
-AUDITED = 300
-LEAST_RECALL = 0.999
-PLANES = 40
+BLOCK = 512  # points compared at once within a cell
+MOVED = 500  # comparisons that take as long as moving one point to a cell
+PLANES = 40  # at most, per cell
 MISS = 1e-6
 
 
@@ -54,23 +46,22 @@ def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["id", "label", "unit"])
 
 
-def _matrix(units: pa.Array, kind=np.float64) -> np.ndarray:
-    rows = [np.frombuffer(u.as_py()) for u in units]
-    return np.array(rows, kind)
+def _matrix(units: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows."""
+    return np.frombuffer(b"".join(units.to_pylist())).reshape(len(units), -1)
 
 
-def _by_group(compare: Callable, keys: list[str], schema: pa.Schema, at_once: int | None = None):
-    """Apply ``compare`` to runs of rows with equal ``keys`` (at most ``at_once`` rows each)."""
+def _by_group(compare: Callable, keys: list[str], schema: pa.Schema):
+    """Apply ``compare`` to runs of rows with equal ``keys``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
             table = pa.Table.from_batches(held).combine_chunks()
             held.clear()
-            for at in range(0, table.num_rows, at_once or table.num_rows):
-                found = compare(table.slice(at, at_once))
-                if len(found[0]):
-                    yield pa.RecordBatch.from_arrays([pa.array(f) for f in found], schema=schema)
+            found = compare(table)
+            if len(found[0]):
+                yield pa.RecordBatch.from_arrays([pa.array(f) for f in found], schema=schema)
 
         for batch in batches:
             if not batch.num_rows:
@@ -89,74 +80,53 @@ def _by_group(compare: Callable, keys: list[str], schema: pa.Schema, at_once: in
     return run
 
 
-EDGES = pa.schema([("u", pa.int64()), ("v", pa.int64()), ("cosine", pa.float32())])
+def _tables(threshold: float) -> dict[int, int]:
+    """How often points must be put into cells of so many hyperplanes."""
+    same_side = 1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi
+    tables = {0: 1}
+    for bits in range(2, PLANES + 1, 2):
+        together = min(same_side ** bits, 1 - MISS)
+        if together > MISS:
+            tables[bits] = math.ceil(math.log(MISS) / math.log1p(-together))
+    return tables
 
 
-def _best(table: pa.Table) -> list[np.ndarray]:
-    """Each row's nearest others in the group."""
-    if table.num_rows < 2:
-        return [np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.float32)]
-    ids, units = table["id"].to_numpy(), _matrix(table["unit"].combine_chunks(), np.float32)
-    cosines = units @ units.T
-    np.fill_diagonal(cosines, -2)
-    if len(ids) > NEIGHBOURS:
-        least = np.partition(cosines, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS, None]
-        cosines[cosines < least] = -2
-    row, column = np.nonzero(cosines >= NEAR)
-    return [ids[row], ids[column], cosines[row, column]]
-
-
-def _cells(tables: int, seed: int):
+def _codes(tables: dict[int, int]):
+    """Add ``codes``: the point's cell in each table of its ``bits`` hyperplanes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
+        planes: dict[tuple[int, int], np.ndarray] = {}
         for whole in batches:
-            sizes = pc.binary_length(whole["unit"]).to_numpy() // 8
-            for size in np.unique(sizes).tolist():
-                batch = whole.take(pa.array(np.flatnonzero(sizes == size)))
-                if size not in planes:
-                    planes[size] = np.random.default_rng([seed, size]).normal(size=(tables, size, PLANES + 1))
-                units, bits = _matrix(batch["unit"]), batch["bits"].to_numpy()
-                mask = (1 << bits.astype(np.int64)) - 1
-                for table in range(tables):
-                    sides = units @ planes[size][table]
-                    cell = ((sides[:, :PLANES] > 0) @ (1 << np.arange(PLANES, dtype=np.int64))) & mask
-                    yield pa.RecordBatch.from_arrays(
-                        [batch["room"], pa.array(np.full(len(cell), table, np.int32)), pa.array(cell),
-                         pa.array(sides[:, PLANES]), batch["id"], batch["unit"]],
-                        names=["room", "table", "cell", "place", "id", "unit"])
+            sizes, bits = pc.binary_length(whole["unit"]).to_numpy() // 8, whole["bits"].to_numpy()
+            for size, own in {*zip(sizes.tolist(), bits.tolist())}:
+                batch = whole.take(pa.array(np.flatnonzero((sizes == size) & (bits == own))))
+                if (size, own) not in planes:
+                    planes[size, own] = np.random.default_rng(size).normal(size=(tables[own], size, own))
+                units, powers = _matrix(batch["unit"]), 1 << np.arange(own, dtype=np.int64)
+                codes = np.stack([(units @ table > 0) @ powers for table in planes[size, own]], axis=1)
+                ends = pa.array(np.arange(len(codes) + 1, dtype=np.int32) * codes.shape[1])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, codes.ravel())],
+                                                 names=[*batch.schema.names, "codes"])
     return run
 
 
-def _top(edges: DataFrame) -> DataFrame:
-    best = Window.partitionBy("u").orderBy(F.desc("cosine"), "v")
-    return (edges.distinct().withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= NEIGHBOURS)
-            .drop("_n"))
+def _with_codes(points: DataFrame, tables: dict[int, int]) -> DataFrame:
+    schema = points.withColumn("codes", F.array(F.lit(0).cast("long"))).schema
+    return points.mapInArrow(_codes(tables), schema)
 
 
-def neighbour_graph(points: DataFrame, tables: int, seed: int) -> DataFrame:
-    """(u, v, cosine): each point's best neighbours. ``points``: id, room, unit, bits."""
-    edge_schema = "u long, v long, cosine float"
-    cells = points.mapInArrow(_cells(tables, seed), "room long, table int, cell long, place double, id long, unit binary")
-    cells = cells.withColumn("cell", F.xxhash64("room", "table", "cell")).select("cell", "place", "id", "unit")
-    start = (cells.repartition("cell").sortWithinPartitions("cell", "place")
-             .mapInArrow(_by_group(_best, ["cell"], EDGES, COMPARED), edge_schema))
-    graph = stored(_top(start), "neighbours")
-    before = graph.agg(F.count(F.lit(1)), F.sum("cosine")).first()
-    while before[0]:
-        both = graph.select("u", "v").union(graph.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-        # A point that many others list takes part with as many of them as a list holds.
-        few = Window.partitionBy("u").orderBy(F.xxhash64("v", "u"))
-        both = both.withColumn("_n", F.row_number().over(few)).where(F.col("_n") <= 2 * NEIGHBOURS).select("u", "v")
-        gathered = (both.join(points.select(F.col("id").alias("v"), "unit"), "v")
-                    .select("u", F.col("v").alias("id"), "unit"))
-        closer = (gathered.repartition("u").sortWithinPartitions("u")
-                  .mapInArrow(_by_group(_best, ["u"], EDGES), edge_schema))
-        graph = stored(_top(graph.union(closer)), "neighbours")
-        after = graph.agg(F.count(F.lit(1)), F.sum("cosine")).first()
-        if after[0] <= before[0] * 1.001 and after[1] <= before[1] * 1.001:
-            break
-        before = after
-    return graph
+def _hyperplanes(points: DataFrame, tables: dict[int, int]) -> DataFrame:
+    """(room, bits): the hyperplanes per cell with which a room takes the least work."""
+    most = max(tables)
+    choices = F.array(*[F.struct(F.lit(b).alias("bits"), F.lit(n).cast("double").alias("tables"))
+                        for b, n in tables.items()])
+    cells = (_with_codes(points.select("room", "unit", F.lit(most).alias("bits")), {most: 1})
+             .groupBy("room", F.col("codes")[0].alias("code")).agg(F.count(F.lit(1)).alias("n"))
+             .select("room", "code", "n", F.explode(choices).alias("choice")).select("room", "code", "n", "choice.*")
+             .groupBy("room", "bits", "tables", F.expr("code & (shiftleft(1L, bits) - 1)").alias("cell"))
+             .agg(F.sum("n").cast("double").alias("n")))
+    work = F.col("tables") * F.col("n") * (F.col("n") + MOVED * F.ceil(F.col("n") / BLOCK))
+    return (cells.groupBy("room", "bits").agg(F.sum(work).alias("work"))
+            .groupBy("room").agg(F.min_by("bits", "work").alias("bits")))
 
 
 LINKS = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("root", pa.int64())])
@@ -164,65 +134,52 @@ LINKS = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("root", pa.int64(
 
 def _exact(threshold: float):
     def compare(table: pa.Table) -> list[np.ndarray]:
-        """Links between two blocks of a cluster, or within one: links per point, and for every
-        point a representative that it reaches over these links."""
+        """Links between two blocks of a cell, or within one, that no earlier cell holds: links
+        per point, and for every linked point a representative that it reaches over them."""
         ids, side, copies = (table[c].to_numpy() for c in ("id", "side", "copies"))
-        units = _matrix(table["unit"].combine_chunks())
+        units = _matrix(table["unit"])
         linked = units @ units.T >= threshold
         np.fill_diagonal(linked, False)
         if side.any():
             linked &= side[:, None] != side[None, :]
+        some = np.flatnonzero(linked.any(axis=1))
+        ids, copies, linked = ids[some], copies[some], linked[np.ix_(some, some)]
+        if len(some):
+            for earlier in np.array(table["earlier"].take(pa.array(some)).to_pylist(), np.int64).T:
+                linked &= earlier[:, None] != earlier[None, :]
         root = ids.copy()
-        while True:
+        while len(some):
             reached = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1))
             if (reached == root).all():
                 break
             root = reached
-        return [ids, (linked @ copies).astype(np.int64), root]
+        links = (linked @ copies).astype(np.int64)
+        return [ids[links > 0], links[links > 0], root[links > 0]]
     return compare
 
 
-def _links(graph: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
-    """(id, links, root) for all points of clusters, compared in blocks."""
-    clusters = components(graph, "u", "v")
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = (clusters.join(sizes, "component").join(points, F.col("node") == F.col("id"))
-               .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                       (F.col("block") > F.col("other")).cast("int").alias("side"), "id", "copies", "unit"))
-    keys = ["component", "low", "high"]
+def _links(points: DataFrame, threshold: float) -> DataFrame:
+    """(id, links, root) from all cells. ``points``: id, room, unit, copies."""
+    tables = _tables(threshold)
+    rooms = stored(_hyperplanes(points, tables), "hyperplanes")
+    points = stored(_with_codes(points.select("id", "room", "unit", "copies").join(rooms, "room"), tables), "codes")
+    cell = ["room", "table", "cell"]
+    sizes = (points.select("room", F.posexplode("codes").alias("table", "cell")).groupBy(*cell)
+             .agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")))
+    crowded = stored(sizes.where("blocks > 1"), "crowded-cells")
+    blocks = F.coalesce("blocks", F.lit(1))
+    members = (points.select("room", "id", "copies", "unit", "codes", F.posexplode("codes").alias("table", "cell"))
+               .join(crowded, cell, "left")
+               .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+               .select(*cell, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                       (F.col("block") > F.col("other")).cast("int").alias("side"), "id", "copies", "unit",
+                       F.slice("codes", F.lit(1), F.col("table")).alias("earlier")))
+    keys = [*cell, "low", "high"]
     return stored(members.repartition(*keys).sortWithinPartitions(*keys)
                   .mapInArrow(_by_group(_exact(threshold), keys, LINKS), "id long, links long, root long"), "links")
 
 
-def _recall(points: DataFrame, counted: DataFrame, threshold: float) -> float:
-    """Share of the links of a bounded sample that were found."""
-    sample = points.select("id", "room", "unit", F.xxhash64("id").alias("h")).orderBy("h").limit(AUDITED).toArrow().to_pydict()
-    if not sample["id"]:
-        return 1.0
-    rooms: dict[int, list[int]] = {}
-    for i, room in enumerate(sample["room"]):
-        rooms.setdefault(room, []).append(i)
-    units = {room: np.array([np.frombuffer(sample["unit"][i]) for i in rows]) for room, rows in rooms.items()}
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(len(sample["id"]), np.int64)
-        for batch in batches:
-            room, copies = batch["room"].to_numpy(), batch["copies"].to_numpy()
-            for number in set(room.tolist()) & set(rooms):
-                inside = np.flatnonzero(room == number)
-                there = _matrix(batch["unit"].take(pa.array(inside))) @ units[number].T >= threshold
-                found[rooms[number]] += copies[inside] @ there
-        yield pa.RecordBatch.from_arrays([pa.array(sample["id"], pa.int64()), pa.array(found)], names=["id", "n"])
-
-    true = points.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    # A point finds itself and its copies; the counts of the graph leave both out.
-    row = (true.join(points.select("id", "copies"), "id").join(counted, "id", "left")
-           .agg(F.sum(F.col("n") - F.col("copies")), F.sum("links")).first())
-    return 1.0 if not row[0] else (row[1] or 0) / row[0]
-
-
 def near_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
                     threshold: float = 0.98) -> DataFrame:
     """Links between vectors of one label whose cosine is at least ``threshold``.
@@ -231,7 +188,7 @@ def near_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
     ``component`` (the smallest key reachable over links, the row's own included). Rows with a
     null label, a null or zero vector, or null or non-finite components link with nothing, nor do
     vectors of different lengths. Repeated rows count as vectors of their own. Other columns are
-    ignored. ``threshold`` lies above ``NEAR``.
+    ignored.
     """
     rows = rows.select(F.col(key).alias("id"), F.when(F.col(label).isNotNull(), F.xxhash64(label)).alias("label"),
                        F.col(vector).cast("array<double>").alias("vector"))
@@ -239,20 +196,10 @@ def near_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
                    .withColumn("room", F.xxhash64("label", F.octet_length("unit")))
                    .withColumn("digest", F.md5("unit")), "units")
     usable = units.where("label is not null and unit is not null")
-    points = usable.groupBy("room", "digest", "unit").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    bits = F.least(F.lit(PLANES), F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / CELL)))).cast("int")
-    rooms = points.groupBy("room").agg(F.count(F.lit(1)).alias("n")).select("room", bits.alias("bits"))
-    points = stored(points.join(rooms, "room"), "points")
-    most = points.agg(F.coalesce(F.max("bits"), F.lit(0))).first()[0]
-    together = (1 - math.acos(threshold) / math.pi) ** most
-    tables = 2 if together == 1 else max(2, math.ceil(math.log(MISS) / math.log(1 - together)))
-    seed = 0
-    while True:
-        found = _links(neighbour_graph(points, tables, seed), points, threshold)
-        counted = found.groupBy("id").agg(F.sum("links").alias("links"))
-        if seed == 3 or _recall(points, counted, threshold) >= LEAST_RECALL:
-            break
-        tables, seed = 2 * tables, seed + 1
+    points = stored(usable.groupBy("room", "digest", "unit")
+                    .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "points")
+    found = _links(points, threshold)
+    counted = found.groupBy("id").agg(F.sum("links").alias("links"))
     named = (points.join(counted, "id", "left")
              .join(components(found, "id", "root").withColumnRenamed("node", "id"), "id", "left")
              .select("room", "digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

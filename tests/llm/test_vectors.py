@@ -45,6 +45,20 @@ def test_links_equal_all_pairs(spark, monkeypatch, block):
     assert {r["vec_id"]: (r["n_links"], r["component"]) for r in found} == _expected(rows)
 
 
+def _found(spark, vectors):
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>, label int")
+    return {r["vec_id"]: (r["n_links"], r["component"]) for r in vector_neighbours.near_duplicates(table).collect()}
+
+
+def test_dense_groups_link_to_each_other(spark):
+    rng = np.random.default_rng(1)
+    first, other = np.eye(16)[0], np.eye(16)[1]
+    second = 0.986 * first + np.sqrt(1 - 0.986 ** 2) * other
+    vectors = np.repeat([first, second], 20, axis=0) + 1e-4 * rng.normal(size=(40, 16))
+    assert _found(spark, vectors) == {i: (39, 0) for i in range(40)}
+
+
 def test_no_vectors(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vector_neighbours.near_duplicates(table).count() == 0
