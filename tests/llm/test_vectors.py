@@ -59,6 +59,21 @@ def test_dense_groups_link_to_each_other(spark):
     assert _found(spark, vectors) == {i: (39, 0) for i in range(40)}
 
 
+@pytest.mark.parametrize("moved", [500, 0])
+def test_linked_pairs_in_a_crowded_label(spark, monkeypatch, moved):
+    monkeypatch.setattr(vector_neighbours, "MOVED", moved)  # at 0, more hyperplanes pay off
+    monkeypatch.setattr(vector_neighbours, "PLANES", 12)
+    rng = np.random.default_rng(2)
+    vectors = 0.5 * rng.normal(size=(3000, 64)) / 8
+    vectors[:, 0] += 1  # a cosine of about 0.8 among all
+    towards = rng.normal(size=(3000, 64))
+    pairs = np.concatenate([vectors, vectors + 0.2 * towards / np.linalg.norm(towards, axis=1)[:, None]])
+    units = pairs / np.linalg.norm(pairs, axis=1)[:, None]
+    links = (units @ units.T >= 0.98).sum(axis=1) - 1
+    assert links.sum() > 2000
+    assert {i: n for i, (n, _) in _found(spark, pairs).items()} == dict(enumerate(links.tolist()))
+
+
 def test_no_vectors(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vector_neighbours.near_duplicates(table).count() == 0
