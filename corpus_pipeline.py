@@ -16,9 +16,6 @@ from starpress.llm.common import stored
 from starpress.llm.queries import piece_vocabulary
 from starpress.sources.reader import table_path
 
-# A text scores about 1 for its own language and 0.5 when it is as unlike it as like it.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those unlike every learned language.
@@ -30,8 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     judged = language.predict(docs, model)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return judged.where((F.col("lang_pred") != language.UNKNOWN)
-                        & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    return judged.where("lang_known").select(*docs.columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

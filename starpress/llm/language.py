@@ -6,6 +6,10 @@ by its values against a few hundred landmark texts (Nystroem), and one ridge reg
 language separates it from the rest. Because the kernel is a product of n-gram indicator
 vectors, the trained model folds into one weight per n-gram and language, and a batch of
 texts is scored as a sparse indicator matrix times that weight matrix.
+
+The scores compare the languages with each other. Whether a text is in any of them at all is
+judged apart, by how many landmarks of the winning language hold the text's n-grams on average.
+The limit comes from labelled texts that are no landmarks themselves, or are left out in turn.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ TEXTS_PER_LANGUAGE = 300
 LANDMARKS_PER_LANGUAGE = 48
 MOST_LANGUAGES = 400
 RIDGE = 0.1
+# A text may be this many standard errors less usual than nearly all texts of its language.
+LEEWAY = 4.0
 
 
 def ngrams(text: bytes) -> np.ndarray:
@@ -50,12 +56,18 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
     offsets: np.ndarray
+    usual: np.ndarray  # per n-gram and language: share of the landmarks that hold it
+    limits: np.ndarray  # per language: least mean share in a long text
+
+    def known(self, found: np.ndarray, language: int) -> bool:
+        """Whether the n-grams are as usual as in texts of the language. Few n-grams prove little."""
+        shares = self.usual[found, language]
+        return bool(shares.mean() + LEEWAY * shares.std() / np.sqrt(len(found)) >= self.limits[language])
 
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        """Texts x languages: about 1 for the text's own language and -1 for others."""
-        found = [ngrams(text) for text in texts]
+    def scores(self, found: list[np.ndarray]) -> np.ndarray:
+        """Texts (as n-grams) x languages: about 1 for the text's own language and -1 for others."""
         sizes = np.array([len(x) for x in found])
-        out = np.tile(self.offsets, (len(texts), 1))
+        out = np.tile(self.offsets, (len(found), 1))
         full = np.flatnonzero(sizes)
         if len(full):
             starts = np.concatenate([[0], np.cumsum(sizes[full])[:-1]])
@@ -71,11 +83,28 @@ def _indicators(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _usual(labels: np.ndarray, names: list[str], sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """``usual`` and ``limits`` of the model."""
+    usual, limits = np.zeros((FEATURES, len(names)), np.float32), np.zeros(len(names))
+    for column, name in enumerate(names):
+        rows = np.flatnonzero(labels == name)
+        marks = rows[:LANDMARKS_PER_LANGUAGE]
+        holding = np.bincount(np.concatenate([sets[i] for i in marks]), minlength=FEATURES)
+        usual[:, column] = holding / len(marks)
+        if len(marks) > 1:  # a single text has nothing to be compared with
+            means = [((holding[sets[i]] - 1) / (len(marks) - 1)).mean() for i in marks]
+            means += [usual[sets[i], column].mean() for i in rows[len(marks):]]
+            low, middle = np.quantile(means, [0.02, 0.5])
+            limits[column] = low - (middle - low) / 2
+    return usual, limits
+
+
 def fit(languages: list[str], sets: list[np.ndarray]) -> LanguageModel:
     """Kernel ridge regression on landmarks, one language against the rest."""
     names = sorted(set(languages))
     if not names:
-        return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros(0))
+        none = np.zeros((FEATURES, 0), np.float32)
+        return LanguageModel([], none, np.zeros(0), none, np.zeros(0))
     labels, marks = np.array(languages), []
     for name in names:
         marks += list(np.flatnonzero(labels == name)[:LANDMARKS_PER_LANGUAGE])
@@ -93,7 +122,7 @@ def fit(languages: list[str], sets: list[np.ndarray]) -> LanguageModel:
     x, y = (mapped - centre) * np.sqrt(share)[:, None], (targets - middle) * np.sqrt(share)[:, None]
     solved = np.linalg.solve(x.T @ x + RIDGE / len(sets) * np.eye(x.shape[1]), x.T @ y)
     return LanguageModel(names, (landmarks.T @ (project @ solved)).astype(np.float32),
-                         middle - centre @ solved)
+                         middle - centre @ solved, *_usual(labels, names, sets))
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,14 +154,17 @@ def train(docs: DataFrame, usable: Column, key: str = "doc_id", text: str = "tex
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score`` (0 to 1), from the text alone.
+    """Add ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_known``, from the text alone.
+
+    ``lang_known`` is false where the text is unlike the texts of every learned language.
 
-    Null texts and texts without a letter get ``und`` and score 0, as does every text when
+    Null texts and texts without a letter get ``und``, score 0 and false, as does every text when
     the model has learned no language. Existing columns of these names are replaced.
     """
-    kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score", "_lettered")]
+    kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score", "lang_known", "_lettered")]
     rows = docs.select(*kept, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("_lettered"))
-    schema = docs.select(*kept, F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score")).schema
+    schema = docs.select(*kept, F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score"),
+                         F.lit(False).alias("lang_known")).schema
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by FEATURES x MOST_LANGUAGES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,15 +172,16 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
-                names, best = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
+                names, best, sure = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows), np.zeros(batch.num_rows, bool)
                 rows = np.flatnonzero(batch["_lettered"].to_numpy(zero_copy_only=False))
                 if len(rows) and known.languages:
-                    scores = known.scores([t.as_py().encode() for t in batch[text].take(pa.array(rows))])
+                    found = [ngrams(t.as_py().encode()) for t in batch[text].take(pa.array(rows))]
+                    scores = known.scores(found)
                     best[rows] = np.clip((scores.max(axis=1) + 1) / 2, 0, 1)
-                    for row, winner in zip(rows, scores.argmax(axis=1)):
-                        names[row] = known.languages[winner]
+                    for row, grams, winner in zip(rows, found, scores.argmax(axis=1)):
+                        names[row], sure[row] = known.languages[winner], known.known(grams, winner)
                 yield pa.RecordBatch.from_arrays(
-                    [*[batch[c] for c in kept], pa.array(names), pa.array(best)],
-                    names=[*kept, "lang_pred", "lang_score"])
+                    [*[batch[c] for c in kept], pa.array(names), pa.array(best), pa.array(sure)],
+                    names=[*kept, "lang_pred", "lang_score", "lang_known"])
 
     return rows.mapInArrow(run, schema)

@@ -7,6 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starpress.llm import fuzzy_fingerprints as fuzzy
 from starpress.llm import language
 
@@ -85,3 +86,11 @@ def test_languages_of_held_out_texts(documents, corpus):
 def test_language_without_training_texts(documents, no_documents):
     model = language.train(no_documents, F.lit(True))
     assert {r["lang_pred"] for r in language.predict(documents, model).collect()} == {"und"}
+
+
+def test_texts_in_no_learned_language_are_dropped(spark, documents, corpus):
+    labelled = documents.where("doc_id < 240")
+    for learned in (["de"], ["de", "fr"]):
+        docs = labelled.withColumn("lang", F.when(F.col("lang").isin(learned), F.col("lang")))
+        kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+        assert kept == {c[0] for c in corpus[:240] if c[2] in learned}
