@@ -47,6 +47,20 @@ def test_forward_recursion_sums_over_all_state_paths():
         assert found == pytest.approx(math.log10(total))
 
 
+def test_words_outside_memory_belong_to_states(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "FREQUENT_WORDS", 5)
+    rng = np.random.default_rng(3)
+    # Made-up texts of two vocabularies: two frequent words and forty others each.
+    others = [[f"{side}{i}" for i in range(40)] for side in "ab"]
+    texts = [" ".join(f"{w} {['xy', 'zw'][i % 2][int(rng.integers(2))]}" for w in rng.choice(others[i % 2], 30))
+             for i in range(300)]
+    alike = " ".join(others[0][:30])
+    mixed = " ".join(w for pair in zip(others[0][:15], others[1][:15]) for w in pair)
+    docs = spark.createDataFrame(list(enumerate([*texts, alike, mixed])), "doc_id long, text string")
+    gain = {r["doc_id"]: r["score"] - r["base_score"] for r in hidden_markov.score(docs, F.col("doc_id") < 300).collect()}
+    assert gain[300] > gain[301] + 3
+
+
 def test_scoring_nothing(no_documents):
     assert hidden_markov.score(no_documents, F.lit(True)).count() == 0
 
