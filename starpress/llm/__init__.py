@@ -12,6 +12,9 @@ Each module holds one operator with its own interface over DataFrames:
 * ``mixing``            - source mixing to target weights
 * ``language``          - language identification
 * ``fuzzy_fingerprints`` - near-duplicate documents by SimHash
+* ``conversation_repair`` - the cheapest repair of damaged conversations
+* ``whitening``         - principal components of embeddings at unit variance
+* ``packing``           - documents packed into token sequences of one capacity
 
 ``queries`` applies them to the stored tables.
 """

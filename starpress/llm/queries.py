@@ -6,6 +6,7 @@ is made for and returns the operator's result as a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from starpress.sources.reader import table_path
 
-from . import fuzzy_fingerprints, hidden_markov, language, mixing, page_text, pieces, repeated_passages, sharding, text_search, vector_neighbours
+from . import (conversation_repair, fuzzy_fingerprints, hidden_markov, language, mixing, packing, page_text, pieces,
+               repeated_passages, sharding, text_search, vector_neighbours, whitening)
 from .common import id_remainder
 
 
@@ -114,3 +116,40 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     found = vector_neighbours.near_duplicates(_table(spark, root, "embeddings"))
     return found.select("vec_id", "n_links", F.col("component").alias("component_id"),
                         (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def repaired_conversations(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and checksum of the repaired turns of every conversation.
+
+    ``conversations`` lists all ``conv_id``; one without rows has nothing to repair.
+    """
+    audits = conversation_repair.audit(rows)
+    checksums = conversation_repair.checksums(conversation_repair.repair(rows, audits))
+    parts = (conversations.select("conv_id").distinct().unionByName(audits, allowMissingColumns=True)
+             .unionByName(checksums, allowMissingColumns=True))
+    of_nothing = {"audit": "", "sha256": hashlib.sha256().hexdigest()}
+    columns = [*conversation_repair.AUDIT, "sha256"]
+    return (parts.groupBy("conv_id").agg(*[F.coalesce(F.max(c), F.lit(of_nothing.get(c, 0))).alias(c) for c in columns])
+            .withColumnRenamed("sha256", "repaired_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the four strongest principal components, at unit variance."""
+    vectors = whitening.whole_vectors(_table(spark, root, "embeddings"))
+    model = whitening.fit(vectors, 4)
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("key", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(F.col("key").alias("vec_id"), (F.col("at") + 1).alias("component"),
+                       F.lit(model.rows).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def pack_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """All documents in sequences of 1,024 tokens; every document ends with token 2.
+
+    The vocabulary file ``byte_bpe_50k.tiktoken`` lies in ``folder`` (default: environment variable
+    TOKENIZER_DIR).
+    """
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    cut = packing.cut(_table(spark, root, "documents"), packing.read_vocabulary(path), 1024, end=2)
+    return packing.pack(cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), 1024)
