@@ -24,6 +24,22 @@ def text_key(c: str | Column) -> Column:
     return F.lower(F.rtrim(_col(c)))
 
 
+def case_fold(c: str | Column) -> Column:
+    """The text without differences of letter case: ``STRASSE`` and ``straße`` give ``strasse``.
+
+    Lower case alone keeps letters whose capitals are several letters, or one that they share. So
+    the text is put into lower, upper and lower case again. The dotless i stays apart from the
+    dotted one meanwhile, and a sigma is the same at the end of a word and within it. A blank at
+    the end stands between the steps, as Spark would otherwise join them.
+    """
+    def apart(x: Column) -> Column:
+        return F.concat(x, F.lit(" "))
+
+    upper = F.upper(apart(F.lower(F.translate(_col(c), "ı", "\ue131"))))
+    folded = F.translate(F.lower(apart(upper)), "\ue131ς", "ıσ")
+    return F.substring(folded, F.lit(1), F.char_length(folded) - 2)
+
+
 def trimmed_length(c: str | Column) -> Column:
     """Characters without trailing blanks (the source's LEN)."""
     return F.char_length(F.rtrim(_col(c)))

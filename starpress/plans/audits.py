@@ -11,9 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import date_key, text_key, trimmed_length
+from ..functions import case_fold, date_key, trimmed_length
 from ..operators.dedup import distinct_by_key
-from ..operators.quality import check_primary_key, count_nulls
+from ..operators.quality import check_primary_key, check_references, count_nulls
 from ..sources import MODEL_TABLES, REFERENCES, SOURCE_TABLES, Source
 from .facts import in_calendar_ts
 from .star import Star
@@ -51,9 +51,10 @@ def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_email_unique(spark: SparkSession, root: str) -> DataFrame:
-    """E-mail addresses shared by several users, ignoring case and trailing blanks."""
+    """E-mail addresses shared by several users, ignoring case and trailing blanks:
+    ``STRASSE@x`` and ``straße@x`` are one address, ``é`` and ``e`` differ."""
     users = Source(spark, root).newsroom_users.select("user_id", "email")
-    g = users.groupBy(text_key("email").alias("email_key")).agg(
+    g = users.groupBy(case_fold(F.rtrim("email")).alias("email_key")).agg(
         F.count_distinct("user_id").alias("users"), F.min("user_id").alias("first_user_id"))
     return g.filter(F.col("users") > 1).select("email_key", F.col("users").cast("long"),
                                                "first_user_id")
@@ -63,17 +64,8 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Orphaned references of the source model: rows and distinct values whose
     non-null reference has no parent row. One row per reference."""
     src = Source(spark, root)
-    frames = []
-    for child, col, parent, parent_col in REFERENCES:
-        keys = src.table(parent).select(F.col(parent_col).alias(col)).distinct()
-        orphans = src.table(child).select(col).filter(F.col(col).isNotNull()) \
-            .join(keys, col, "left_anti")
-        frames.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                                  F.count_distinct(col).alias("orphan_values"))
-                      .select(F.lit(f"{child}.{col}").alias("child"), F.lit(parent).alias("parent"),
-                              F.col("orphan_rows").cast("long"),
-                              F.col("orphan_values").cast("long")))
-    return _union(frames)
+    found = check_references({name: src.table(name) for name in MODEL_TABLES}, REFERENCES)
+    return found.select(F.concat_ws(".", "child", "column").alias("child"), "parent", "orphan_rows", "orphan_values")
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -177,31 +169,10 @@ FACT_REFERENCES = (
 
 
 def fact_foreign_key_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Orphan and null counts for every warehouse reference.
-
-    Each fact is scanned once: it is left-joined to the distinct key set of each
-    of its dimensions (a presence marker per reference) and all counts come
-    from one aggregate.
-    """
-    frames = []
-    for fact_name in ("fact_audit_log", "fact_article_view"):
-        refs = [r for r in FACT_REFERENCES if r[0] == fact_name]
-        f = tables[fact_name].select(*[c for _, c, _, _ in refs])
-        for i, (_, col, dim, key) in enumerate(refs):
-            marker = (tables[dim].select(F.col(key).alias(col)).distinct()
-                      .withColumn(f"_hit{i}", F.lit(True)))
-            f = f.join(marker, col, "left")
-        aggs = []
-        for i, (_, col, _, _) in enumerate(refs):
-            aggs.append(F.count_if(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())
-                        .alias(f"o{i}"))
-            aggs.append(F.count_if(F.col(col).isNull()).alias(f"n{i}"))
-        stack = ", ".join(f"'{col}', o{i}, n{i}" for i, (_, col, _, _) in enumerate(refs))
-        frames.append(f.agg(*aggs).selectExpr(
-            f"stack({len(refs)}, {stack}) as (column_name, orphan_rows, null_rows)")
-            .select(F.lit(fact_name).alias("fact_name"), "column_name",
-                    F.col("orphan_rows").cast("long"), F.col("null_rows").cast("long")))
-    return _union(frames)
+    """Orphan and null counts for every warehouse reference, from one pass over each fact."""
+    return check_references(tables, FACT_REFERENCES).select(F.col("child").alias("fact_name"),
+                                                            F.col("column").alias("column_name"),
+                                                            "orphan_rows", "null_rows")
 
 
 def check_fact_foreign_keys(spark: SparkSession, root: str) -> DataFrame:

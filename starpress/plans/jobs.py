@@ -14,10 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import text_key, trimmed_length
+from ..functions import case_fold
 from ..operators.dedup import distinct_by_key
+from ..operators.inserts import first_broken, row_rules, with_parents
 from ..session import scratch_path
-from ..sources import REFERENCES, SOURCE_TABLES, Source
+from ..sources import FEED_REFERENCES, REFERENCES, SOURCE_TABLES, Source
 from ..sources.sinks import join_path, read_if_exists, write_by_month, write_table
 from . import facts as FCT
 from .star import Star, stored_dimensions
@@ -28,34 +29,18 @@ DEDUP_KEYS = {"audit_events": ["log_id"], "view_events": ["view_id"],
               "article_tags": ["article_id", "tag_id"]}
 
 
-def _first_reason(rules: list[tuple[F.Column, str]]) -> F.Column:
-    expr = None
-    for cond, name in rules:
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr if expr is not None else F.lit(None).cast("string")
-
-
 def ingest_rules(src: Source, name: str, df: DataFrame) -> tuple[DataFrame, list]:
     """Attach parent-presence markers to ``df`` and list the source rules
     (condition that breaks it, rule name) of table ``name``."""
     spec = SOURCE_TABLES[name]
-    rules = [(F.col(c).isNull(), f"null_{c}") for c in spec.required]
-    if name == "articles":
-        rules.append((~F.col("status").between(0, 4), "status_out_of_range"))
-        rules.append((~F.col("security_level").between(0, 255), "level_out_of_range"))
-    rules += [(trimmed_length(c) > w, f"{c}_too_long") for c, w in spec.widths.items()]
-    for i, (child, col, parent, parent_col) in enumerate(REFERENCES):
-        if child != name:
-            continue
-        keys = (src.table(parent).select(F.col(parent_col).alias(col)).distinct()
-                .withColumn(f"_parent{i}", F.lit(True)))
-        df = df.join(keys, col, "left")
-        rules.append((F.col(col).isNotNull() & F.col(f"_parent{i}").isNull(),
-                      f"orphan_{col}"))
+    parents = {col: src.table(parent).select(parent_col)
+               for child, col, parent, parent_col in REFERENCES + FEED_REFERENCES if child == name}
+    df, references = with_parents(df, parents, spec.key[0])
+    rules = row_rules(spec) + references
     if name == "newsroom_users":
-        first = df.groupBy(text_key("email").alias("_ek")).agg(
+        first = df.groupBy(case_fold(F.rtrim("email")).alias("_ek")).agg(
             F.min("user_id").alias("_first_user"))
-        df = df.withColumn("_ek", text_key("email")).join(first, "_ek", "left")
+        df = df.withColumn("_ek", case_fold(F.rtrim("email"))).join(first, "_ek", "left")
         rules.append((F.col("user_id") > F.col("_first_user"), "email_not_unique"))
     return df, rules
 
@@ -74,7 +59,7 @@ def source_ingest_validate(spark: SparkSession, root: str, out_root: str | None
         raw = src.table(name)
         distinct = distinct_by_key(raw, DEDUP_KEYS[name]) if name in DEDUP_KEYS else raw
         marked, rules = ingest_rules(src, name, distinct)
-        staged = marked.withColumn("rule", _first_reason(rules)).select(*spec.columns, "rule")
+        staged = marked.withColumn("rule", first_broken(rules)).select(*spec.columns, "rule")
         accepted = write_table(staged.filter(F.col("rule").isNull()).drop("rule"),
                                join_path(out_root, "accepted", name))
         quarantined = write_table(staged.filter(F.col("rule").isNotNull()),

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import (IntegerType, LongType, ShortType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, IntegerType, LongType, ShortType, StringType, StructField,
                                StructType, TimestampNTZType)
 
+# A default that stands for the time of the insert.
+INSERT_TIME = "time of the insert"
+
 
 def _schema(*cols: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in cols])
@@ -29,6 +32,10 @@ class TableSpec:
     required: tuple[str, ...] = ()
     # Column -> largest number of characters the source column holds.
     widths: dict[str, int] = field(default_factory=dict)
+    # Column -> least and greatest value allowed.
+    ranges: dict[str, tuple[int, int]] = field(default_factory=dict)
+    # Column -> value of a column that an insert doesn't name.
+    defaults: dict[str, object] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -78,15 +85,18 @@ SOURCE_TABLES: dict[str, TableSpec] = {
         TableSpec("newsroom_users", _users, ("user_id",), required=_all_but(_users),
                   widths={"first_name": 50, "last_name": 50, "email": 100}),
         TableSpec("articles", _articles, ("article_id",),
-                  required=_all_but(_articles, "published_at", "tag_id"), widths={"title": 255}),
+                  required=_all_but(_articles, "published_at", "tag_id"), widths={"title": 255},
+                  ranges={"status": (0, 4), "security_level": (0, 255)},
+                  defaults={"status": 0, "security_level": 1, "created_at": INSERT_TIME}),
         TableSpec("article_tags", _article_tags, ("article_id", "tag_id"), repeats_expected=True,
                   required=_all_but(_article_tags)),
         TableSpec("audit_events", _audit, ("log_id",), repeats_expected=True,
-                  required=_all_but(_audit), widths={"action": 50}),
+                  required=_all_but(_audit), widths={"action": 50}, defaults={"event_ts": INSERT_TIME}),
         TableSpec("view_events", _views, ("view_id",), repeats_expected=True,
-                  required=_all_but(_views, "user_id", "duration")),
+                  required=_all_but(_views, "user_id", "duration"), defaults={"event_ts": INSERT_TIME}),
         TableSpec("notifications", _notifications, ("notification_id",),
-                  required=_all_but(_notifications), widths={"type": 50}),
+                  required=_all_but(_notifications), widths={"type": 50},
+                  defaults={"created_at": INSERT_TIME}),
         TableSpec("user_changes", _user_changes, ("change_id",), repeats_expected=True,
                   required=_all_but(_user_changes),
                   widths={"first_name": 50, "last_name": 50, "email": 100}),
@@ -95,6 +105,12 @@ SOURCE_TABLES: dict[str, TableSpec] = {
     ]
 }
 
+# New articles sent by clients: ``given`` names the columns of the register that the insert fills.
+ARTICLE_INSERTS = TableSpec(
+    "article_inserts", StructType([StructField("insert_id", LONG), StructField("received_at", TS),
+                                   StructField("given", ArrayType(TEXT)), *_articles.fields[1:]]), ("insert_id",),
+    repeats_expected=True)
+
 # The ten tables of the source model proper (the change feeds came later).
 MODEL_TABLES = ("departments", "security_roles", "categories", "tags", "newsroom_users",
                 "articles", "article_tags", "audit_events", "view_events", "notifications")
@@ -116,3 +132,12 @@ REFERENCES = (
     ("audit_events", "user_id", "newsroom_users", "user_id"),
     ("audit_events", "article_id", "articles", "article_id"),
 )
+
+# References of the change feeds. Edits may bring new articles, so their article needs no row.
+FEED_REFERENCES = (
+    ("user_changes", "user_id", "newsroom_users", "user_id"),
+    ("user_changes", "department_id", "departments", "department_id"),
+    ("user_changes", "role_id", "security_roles", "role_id"),
+    ("article_updates", "category_id", "categories", "category_id"),
+    ("article_updates", "tag_id", "tags", "tag_id"),
+)

@@ -17,6 +17,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared checkpoint location and read it back, so that
+    later steps neither repeat the work nor lose it with an executor."""
+    path = write_table(df, scratch_path(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def month_id(date_id_col: str = "date_id"):
     """yyyymm of an integer yyyymmdd key."""
     return (F.col(date_id_col) / 100).cast("int")
@@ -66,6 +73,20 @@ def publish_staged(name: str, staged: DataFrame, columns: list[str], reject_colu
     return staged.sparkSession.read.schema(fact.schema).parquet(path).select(*columns)
 
 
+def publish_checked(name: str, rows: DataFrame, rule: str = "rule", out: str | None = None) -> DataFrame:
+    """Write accepted rows and those that broke a rule in one pass, and return the stored accepted ones.
+
+    Below ``out``, the folder ``name`` is partitioned by ``quarantined`` (0 or 1); the quarantined rows carry
+    the rule they broke.
+    """
+    out = out or scratch_path(rows.sparkSession, name)
+    split = rows.withColumn("quarantined", F.col(rule).isNotNull().cast("int"))
+    path = join_path(out, name)
+    split.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    return rows.sparkSession.read.schema(split.schema).parquet(path).where("quarantined = 0").select(
+        *[c for c in rows.columns if c != rule])
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     try:
