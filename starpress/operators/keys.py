@@ -16,33 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ranges import range_bounds, range_count, range_of
+
 UNKNOWN_KEY = -1
-# More ranges than this only make the plan larger.
-MOST_RANGES = 512
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _range_bounds(df: DataFrame, column: Column, ranges: int) -> list:
-    """Up to ``ranges`` - 1 values of the column, picked by their hash: a repeatable sample."""
-    if ranges < 2:
-        return []
-    picked = (df.select(column.alias("_bound")).where(F.col("_bound").isNotNull())
-              .orderBy(F.xxhash64("_bound"), "_bound").limit(ranges - 1))
-    return sorted({row["_bound"] for row in picked.collect()})
-
-
-def _range_of(column: Column, bounds: list, first: int) -> Column:
-    """``first`` plus the number of sorted bounds up to the value, found by halving."""
-    if not bounds:
-        return F.lit(first)
-    middle = len(bounds) // 2
-    return (F.when(column < F.lit(bounds[middle]), _range_of(column, bounds[:middle], first))
-            .otherwise(_range_of(column, bounds[middle + 1:], first + middle + 1)))
-
-
 def assign_keys(df: DataFrame, key: str, order_by: Sequence[str | Column],
                 start: int | Column = 0, num_partitions: int | None = None) -> DataFrame:
     """Add column ``key`` numbering rows start+1, start+2, ... in ``order_by`` order.
@@ -57,11 +39,10 @@ def assign_keys(df: DataFrame, key: str, order_by: Sequence[str | Column],
     """
     order = _cols(order_by)
     base = (start if isinstance(start, Column) else F.lit(int(start))).cast("long")
-    n = min(num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_RANGES)
-    bounds = _range_bounds(df, order[0], n)
+    bounds = range_bounds(df, order[0], range_count(df, num_partitions))
     if not bounds:
         return df.withColumn(key, base + F.row_number().over(Window.orderBy(*order)))
-    part = F.when(order[0].isNull(), 0).otherwise(_range_of(order[0], bounds, 0))  # null sorts first
+    part = F.when(order[0].isNull(), 0).otherwise(range_of(order[0], bounds))  # null sorts first
     ranged = df.withColumn("_key_part", part)
     before = Window.orderBy("_key_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (df.select(part.alias("_key_part")).groupBy("_key_part").agg(F.count(F.lit(1)).alias("_key_n"))

@@ -16,8 +16,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import epoch_micros
 from .joins import NULL_SALT_BUCKETS
 from .keys import UNKNOWN_KEY, assign_keys, max_key
+from .ranges import range_bounds, range_count, range_of
 
 
 def _all(conds: list[Column]) -> Column:
@@ -110,25 +112,35 @@ def with_open_start(versions: DataFrame, key: str) -> DataFrame:
 
 
 def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str,
-               how: str = "inner", salt_by: Sequence[str] | None = None) -> DataFrame:
+               how: str = "inner", salt_by: Sequence[str] | None = None,
+               sample: DataFrame | None = None, ranges: int | None = None) -> DataFrame:
     """Join each event to the version of its key valid at time ``at``.
 
-    The equality on the key stays in the join so it is a hash or sort-merge
-    join, never a nested loop; the interval test is the residual condition. A
-    version starting exactly at ``at`` is chosen. ``versions`` needs key,
-    lookup_from (null = open start) and valid_to (null = open end). In a left
-    join, events with a null key are salted by ``salt_by`` so they do not all
-    land in one task.
+    A version starting exactly at ``at`` is chosen. ``versions`` needs key, lookup_from (null = open
+    start) and valid_to (null = open end).
+
+    Events are split into ranges of time, and every version is carried into all ranges that it
+    reaches. The join is on key and range, so the events of one busy key are spread over many tasks,
+    and each meets only the key's versions of its own range. The bounds of the ranges come from
+    ``sample`` (default: the events), a table with the column ``at``. In a left join, events with a
+    null key are spread by ``salt_by`` instead.
     """
-    v = versions.withColumnRenamed(key, "_v_key").withColumn("_v_salt", F.lit(0))
+    sampled = sample if sample is not None else events
+    bounds = range_bounds(sampled, epoch_micros(at), range_count(events, ranges))
+    reached = F.sequence(F.when(F.col("lookup_from").isNull(), 0).otherwise(range_of(epoch_micros("lookup_from"), bounds)),
+                         F.when(F.col("valid_to").isNull(), len(bounds)).otherwise(range_of(epoch_micros("valid_to"), bounds)))
+    # A version that ends before it starts is never valid.
+    usable = F.coalesce(F.col("lookup_from") < F.col("valid_to"), F.lit(True))
+    v = versions.where(usable).withColumn("_v_range", F.explode(reached)).withColumnRenamed(key, "_v_key")
     basis = [F.col(c) for c in (salt_by or events.columns)]
-    salt = F.when(F.col(key).isNull() & F.lit(how != "inner"),
-                  F.pmod(F.xxhash64(*basis), F.lit(NULL_SALT_BUCKETS)) + 1).otherwise(F.lit(0))
-    events = events.withColumn("_e_salt", salt)
-    cond = ((events[key] == v["_v_key"]) & (events["_e_salt"] == v["_v_salt"])
+    place = range_of(epoch_micros(at), bounds)
+    if how != "inner":
+        place = F.when(F.col(key).isNull(), -1 - F.pmod(F.xxhash64(*basis), F.lit(NULL_SALT_BUCKETS))).otherwise(place)
+    events = events.withColumn("_e_range", place)
+    cond = ((events[key] == v["_v_key"]) & (events["_e_range"] == v["_v_range"])
             & (v["lookup_from"].isNull() | (v["lookup_from"] <= events[at]))
             & (v["valid_to"].isNull() | (events[at] < v["valid_to"])))
-    return events.join(v, cond, how).drop("_v_key", "_v_salt", "_e_salt", "lookup_from")
+    return events.join(v, cond, how).drop("_v_key", "_v_range", "_e_range", "lookup_from", "valid_to")
 
 
 def interval_problems(versions: DataFrame, key: str, sk: str) -> DataFrame:

@@ -25,6 +25,7 @@ from ..functions import (CALENDAR_END, CALENDAR_START, date_key, seconds_between
 from ..operators.dedup import distinct_by_key
 from ..operators.joins import join_slice
 from ..operators.keys import UNKNOWN_KEY
+from ..operators.scd import as_of_join
 
 AUDIT_FACT_COLUMNS = ["log_id", "user_sk", "article_sk", "action_sk", "category_sk", "tag_sk",
                       "department_sk", "date_id", "process_time", "is_escalated",
@@ -77,6 +78,13 @@ def actor_slice(users: DataFrame, dim_user: DataFrame, dim_department: DataFrame
     return join_slice(deps, cur, "user_id", "left", salt_nulls=False)
 
 
+def version_slice(users: DataFrame, versions: DataFrame, dim_department: DataFrame) -> DataFrame:
+    """Per staff member and version: user key, clearance, validity and department key. Staff without
+    a version have one row, open at both ends, without a user key."""
+    held = versions.select("user_id", "user_sk", F.col("security_level").alias("user_level"), "lookup_from", "valid_to")
+    return join_slice(user_department_slice(users, dim_department), held, "user_id", "left", salt_nulls=False)
+
+
 def action_slice(dim_action: DataFrame) -> DataFrame:
     return dim_action.select(text_key("action").alias("action_key"), "action_sk")
 
@@ -84,16 +92,24 @@ def action_slice(dim_action: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- workflow fact
 
 def stage_audit_events(audit_events: DataFrame, articles: DataFrame, users: DataFrame,
-                       dims: dict[str, DataFrame]) -> DataFrame:
+                       dims: dict[str, DataFrame], versions: DataFrame | None = None) -> DataFrame:
     """All distinct workflow events with their fact columns and ``reason``
-    (null when the event loads)."""
+    (null when the event loads).
+
+    The actor's key and clearance are the current ones, or with ``versions`` (user versions with
+    ``lookup_from``) those valid at event time.
+    """
     ev = distinct_by_key(audit_events.select("log_id", "action", "event_ts", "user_id",
                                              "article_id"), "log_id")
     arts = article_slice(articles, dims["dim_article"], dims["dim_category"], dims["dim_tag"])
-    actors = actor_slice(users, dims["dim_user"], dims["dim_department"])
-    staged = (ev.withColumn("action_key", text_key("action"))
+    if versions is None:
+        actors = actor_slice(users, dims["dim_user"], dims["dim_department"])
+        acted = join_slice(ev, actors, "user_id", "left", salt_nulls=False)
+    else:
+        actors = version_slice(users, versions, dims["dim_department"])
+        acted = as_of_join(ev, actors, "user_id", "event_ts", "left", salt_by=["log_id"], sample=audit_events)
+    staged = (acted.withColumn("action_key", text_key("action"))
               .transform(lambda d: join_slice(d, arts, "article_id", "left", salt_nulls=False))
-              .transform(lambda d: join_slice(d, actors, "user_id", "left", salt_nulls=False))
               .transform(lambda d: join_slice(d, action_slice(dims["dim_action"]),
                                               "action_key", "left", salt_nulls=False)))
     reason = (F.when(~in_calendar_ts(), "date")
@@ -143,15 +159,20 @@ def reader_slice(users: DataFrame, roles: DataFrame, dim_user: DataFrame,
 
 
 def stage_view_events(view_events: DataFrame, users: DataFrame, roles: DataFrame,
-                      dims: dict[str, DataFrame]) -> DataFrame:
+                      dims: dict[str, DataFrame], versions: DataFrame | None = None) -> DataFrame:
     """All distinct reads with their fact columns and ``reason`` (null when the
-    read loads)."""
+    read loads). The reader's key and clearance are the current ones, or with
+    ``versions`` those valid at the time of the read."""
     ev = distinct_by_key(view_events.select("view_id", "event_ts", "article_id", "user_id",
                                             "duration"), "view_id")
     arts = dims["dim_article"].select("article_id", "article_sk")
-    readers = reader_slice(users, roles, dims["dim_user"], dims["dim_department"])
-    staged = join_slice(ev, arts, "article_id", "left", salt_nulls=False)
-    staged = join_slice(staged, readers, "user_id", "left", salt_by=["view_id"])
+    if versions is None:
+        readers = reader_slice(users, roles, dims["dim_user"], dims["dim_department"])
+        read = join_slice(ev, readers, "user_id", "left", salt_by=["view_id"])
+    else:
+        readers = version_slice(users, versions, dims["dim_department"]).withColumnRenamed("user_level", "reader_level")
+        read = as_of_join(ev, readers, "user_id", "event_ts", "left", salt_by=["view_id"], sample=view_events)
+    staged = join_slice(read, arts, "article_id", "left", salt_nulls=False)
     reason = (F.when(~in_calendar_ts(), "date")
               .when(F.col("article_sk").isNull(), "article"))
     anonymous = F.col("user_id").isNull()

@@ -12,7 +12,7 @@ from ..functions import exceeds_width, text_key
 from ..operators.dedup import distinct_by_key
 from ..operators.joins import join_slice
 from ..operators.keys import UNKNOWN_KEY
-from ..operators.scd import (as_of_join, interval_problems, scd0_merge, scd1_merge, scd2_merge,
+from ..operators.scd import (interval_problems, scd0_merge, scd1_merge, scd2_merge,
                              with_open_start)
 from ..session import checkpoint_root
 from ..sources import Source
@@ -226,15 +226,8 @@ def user_versions_for_lookup(star: Star, check: bool = True) -> DataFrame:
 def stage_audit_as_of(star: Star) -> DataFrame:
     """All distinct workflow events with the actor's version valid at event time in place of
     the current one, and ``reason`` (null when the event loads)."""
-    versions = user_versions_for_lookup(star).select(
-        "user_id", F.col("user_sk").alias("_v_sk"), F.col("security_level").alias("_v_level"),
-        "lookup_from", "valid_to")
-    base = FCT.stage_audit_events(star.src.audit_events, star.src.articles, star.src.newsroom_users,
-                                  star.dims)
-    j = as_of_join(base, versions, "user_id", "event_ts", "left")
-    reason = F.coalesce("reason", F.when(F.col("_v_sk").isNull(), "actor"))
-    return j.withColumns({"user_sk": F.col("_v_sk"), "user_level": F.col("_v_level"), "reason": reason,
-                          "is_escalated": F.col("_v_level") < F.col("article_level")}).drop("_v_sk", "_v_level")
+    return FCT.stage_audit_events(star.src.audit_events, star.src.articles, star.src.newsroom_users,
+                                  star.dims, user_versions_for_lookup(star))
 
 
 def fact_audit_log_as_of(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -261,14 +254,6 @@ def fact_article_view_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Readership fact whose reader key and clearance are the version valid at
     read time (-1 and level 0 without one; anonymity as in the fact)."""
     star = Star(spark, root)
-    versions = user_versions_for_lookup(star).select(
-        "user_id", F.col("user_sk").alias("_v_sk"), F.col("security_level").alias("_v_level"),
-        "lookup_from", "valid_to")
-    base = FCT.stage_view_events(star.src.view_events.filter(FCT.in_calendar_ts()),
-                                 star.src.newsroom_users, star.src.security_roles, star.dims)
-    base = base.filter(F.col("reason").isNull())
-    j = as_of_join(base, versions, "user_id", "event_ts", "left", salt_by=["view_id"])
-    unknown = F.lit(UNKNOWN_KEY).cast("long")
-    return j.select("view_id", F.coalesce("_v_sk", unknown).alias("user_sk"), "article_sk",
-                    "department_sk", "date_id", "view_duration", "is_anonymous",
-                    F.coalesce("_v_level", F.lit(0)).cast("short").alias("security_level"))
+    staged = FCT.stage_view_events(star.src.view_events.filter(FCT.in_calendar_ts()), star.src.newsroom_users,
+                                   star.src.security_roles, star.dims, user_versions_for_lookup(star))
+    return staged.filter(F.col("reason").isNull()).select(*FCT.VIEW_FACT_COLUMNS)

@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import count_true, ratio, rtrim_blanks, text_key, trunc_div
 from ..operators.joins import join_slice
 from ..operators.keys import UNKNOWN_KEY
+from ..operators.ranges import with_previous
 from ..session import scratch_path
-from ..sources.sinks import join_path, write_table
+from ..sources.sinks import join_path, stored, write_table
 from . import facts as FCT
 from .jobs import write_warehouse
 from .star import Star
@@ -92,10 +93,10 @@ def workflow_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
     """Per action: how long steps wait since the same article's previous
     workflow event (mean and maximum, in seconds)."""
     star = Star(spark, root)
-    f = star.fact_audit_log.filter(F.col("process_time").isNotNull()) \
-        .select("article_sk", "action_sk", "process_time", "log_id")
-    w = Window.partitionBy("article_sk").orderBy("process_time", "log_id")
-    waits = f.withColumn("wait", F.col("process_time") - F.lag("process_time").over(w)) \
+    steps = stored(star.fact_audit_log.filter(F.col("process_time").isNotNull())
+                   .select("article_sk", "action_sk", "process_time", "log_id"), "workflow-steps")
+    steps = with_previous(steps, "article_sk", ["process_time", "log_id"], ["process_time"])
+    waits = steps.withColumn("wait", F.col("process_time") - F.col("previous.process_time")) \
         .filter(F.col("wait").isNotNull())
     per_action = waits.groupBy("action_sk").agg(F.count(F.lit(1)).alias("steps"),
                                                F.avg("wait").alias("avg_wait_sec"),
