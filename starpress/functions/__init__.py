@@ -2,7 +2,7 @@
 
 from .aggregates import count_false, count_true, int_avg, ratio, trunc_div
 from .calendar import CALENDAR_END, CALENDAR_START, date_series, dim_date, in_calendar
-from .labels import (ACTION_LEVELS, WORKFLOW_ACTIONS, action_level, canonical_action,
+from .labels import (ACTION_LEVELS, PERMITTED_AFTER, WORKFLOW_ACTIONS, action_level, canonical_action,
                      implied_status, notification_type, status_label)
 from .text import case_fold, exceeds_width, rtrim_blanks, text_key, trimmed_length, word_count
 from .time import (date_key, epoch_micros, hour_start, iso_week_start, month_start, ntz,
@@ -10,7 +10,7 @@ from .time import (date_key, epoch_micros, hour_start, iso_week_start, month_sta
 
 __all__ = [
     "case_fold", "count_false", "count_true", "int_avg", "ratio", "trunc_div", "CALENDAR_END", "CALENDAR_START",
-    "date_series", "dim_date", "in_calendar", "ACTION_LEVELS", "WORKFLOW_ACTIONS", "action_level",
+    "date_series", "dim_date", "in_calendar", "ACTION_LEVELS", "PERMITTED_AFTER", "WORKFLOW_ACTIONS", "action_level",
     "canonical_action", "implied_status", "notification_type", "status_label", "exceeds_width",
     "rtrim_blanks", "text_key", "trimmed_length", "word_count", "date_key", "epoch_micros",
     "hour_start", "iso_week_start", "month_start", "ntz", "seconds_between",

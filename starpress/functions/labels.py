@@ -23,6 +23,11 @@ UNKNOWN_STATUS_LABEL = "Unknown"
 IMPLIED_STATUS = {"Draft": 0, "Submit": 1, "Review": 1, "Approve": 2, "Publish": 2, "Reject": 3,
                   "RequestChange": 4}
 
+# What an article's previous action must be for a workflow action to be in order; None: there is none.
+PERMITTED_AFTER = {"Draft": (None,), "Submit": ("Draft", "RequestChange"), "Review": ("Submit",),
+                   "Approve": ("Review",), "Reject": ("Review",), "RequestChange": ("Review",),
+                   "Publish": ("Approve",)}
+
 # Notification raised by a workflow step, and who receives it.
 NOTIFICATION_TYPES = {"Submit": "ArticleSubmitted", "Approve": "ArticleApproved",
                       "Reject": "ArticleRejected", "RequestChange": "ChangesRequested",

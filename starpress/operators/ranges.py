@@ -56,3 +56,24 @@ def with_previous(rows: DataFrame, key: str, order_by: Sequence[str], columns: S
     within = Window.partitionBy(key, "_range").orderBy("_own", *order_by)
     return (own.unionByName(handed, allowMissingColumns=True).withColumn("previous", F.lag("_row").over(within))
             .where("_own = 1").drop("_range", "_row", "_own"))
+
+
+def with_running_total(rows: DataFrame, key: str, order_by: Sequence[str], amount: Column, to: str,
+                       split_by: Column | None = None, ranges: int | None = None) -> DataFrame:
+    """Add ``to``: the sum of ``amount`` over the key's rows up to this one, in the given order.
+
+    Works like ``with_previous``: each range of a key starts from the sum of the ranges before it.
+    """
+    split_by = F.col(order_by[0]) if split_by is None else split_by
+    bounds = range_bounds(rows, split_by, range_count(rows, ranges))
+    place = F.when(split_by.isNull(), 0).otherwise(range_of(split_by, bounds))
+    own = rows.withColumns({"_range": place, "_amount": amount.cast("long"), "_own": F.lit(1)})
+    sums = own.groupBy(key, "_range").agg(F.sum("_amount").alias("_amount"))
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (sums.select(key, "_range", F.sum("_amount").over(before).alias("_amount"))
+               .where(F.col("_amount").isNotNull()).withColumn("_own", F.lit(0)))
+    within = (Window.partitionBy(key, "_range").orderBy("_own", *order_by)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (own.unionByName(carried, allowMissingColumns=True)
+            .withColumn(to, F.coalesce(F.sum("_amount").over(within), F.lit(0)).cast("long"))
+            .where("_own = 1").drop("_range", "_amount", "_own"))

@@ -246,3 +246,31 @@ def heavy_hitter_articles(spark: SparkSession, root: str, share: float = 0.01) -
     hitters = per_article.filter(F.col("views") >= F.lit(share * total))
     return hitters.select("article_id", F.col("views").cast("long"),
                           (F.col("views") / F.lit(float(total) if total else None)).alias("share"))
+
+
+def article_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per published article and department: how many of the staff cleared for the article have read it.
+
+    The cleared staff follow from the number of staff per department and clearance, a table that doesn't
+    grow, so no article meets the staff register.
+    """
+    src = Source(spark, root)
+    levels = src.security_roles.select("role_id", "security_level").where(F.col("security_level").between(0, 255))
+    staff = (src.newsroom_users.select("user_id", "role_id", "department_id").join(levels, "role_id")
+             .join(src.departments.select("department_id"), "department_id", "left_semi"))
+    held = staff.groupBy("department_id", "security_level").agg(F.count(F.lit(1)).alias("n"))
+    # A department's staff at every level up to 255 that an article can require, and above it.
+    required = held.select("department_id", "n", F.explode(F.sequence(F.lit(0), F.col("security_level").cast("int")))
+                           .cast("short").alias("required"))
+    cleared = required.groupBy("department_id", "required").agg(F.sum("n").alias("cleared_staff"))
+    articles = src.articles.where(F.col("published_at").isNotNull()).select("article_id", "security_level")
+    reachable = articles.withColumn("required", F.greatest("security_level", F.lit(0).cast("short"))) \
+        .where(F.col("security_level").isNotNull()).join(cleared, "required")
+    reads = (src.view_events.where(F.col("user_id").isNotNull()).select("article_id", "user_id").distinct()
+             .join(staff.select("user_id", "department_id", F.col("security_level").alias("held")), "user_id")
+             .join(articles, "article_id").where(F.col("held") >= F.col("security_level"))
+             .groupBy("article_id", "department_id").agg(F.count(F.lit(1)).alias("readers")))
+    both = reachable.join(reads, ["article_id", "department_id"], "left")
+    readers = F.coalesce("readers", F.lit(0)).cast("long")
+    return both.select("article_id", "department_id", "cleared_staff", readers.alias("readers"),
+                       (readers / F.col("cleared_staff")).alias("reach"))

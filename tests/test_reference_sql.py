@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from starpress.plans import analytics, audits, history, jobs, reports, warehouse
+from starpress.plans import analytics, audits, history, jobs, reports, timelines, warehouse
 from starpress.plans.oracle import oracle_queries
 from starpress.sources import SOURCE_TABLES
 from starpress.streaming import audit_fact, escalation_alerts, views_per_hour
@@ -36,6 +36,8 @@ QUERIES = {
     "daily_readership_trend": analytics.daily_readership_trend,
     "department_engagement": analytics.department_engagement,
     "heavy_hitter_articles": analytics.heavy_hitter_articles,
+    "article_reach": analytics.article_reach, "workflow_backlog": timelines.workflow_backlog,
+    "workflow_order_violations": timelines.workflow_order_violations, "reading_visits": timelines.reading_visits,
     "source_row_counts": audits.source_row_counts,
     "warehouse_row_counts": audits.warehouse_row_counts,
     "check_email_unique": audits.check_email_unique,
@@ -53,7 +55,8 @@ QUERIES = {
 ON_ODD = ["dim_action", "dim_article", "dim_user", "dim_department", "fact_audit_log",
           "fact_article_view", "workflow_report", "readership_report", "content_performance",
           "notification_reconciliation", "status_reconciliation", "check_narrowing",
-          "user_department_history", "article_tag_bridge", "top_articles_by_category"]
+          "user_department_history", "article_tag_bridge", "top_articles_by_category", "article_reach",
+          "workflow_backlog", "workflow_order_violations", "reading_visits", "workflow_bottlenecks"]
 
 
 def _norm(v):
