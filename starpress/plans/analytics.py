@@ -260,8 +260,8 @@ def article_reach(spark: SparkSession, root: str) -> DataFrame:
              .join(src.departments.select("department_id"), "department_id", "left_semi"))
     held = staff.groupBy("department_id", "security_level").agg(F.count(F.lit(1)).alias("n"))
     # A department's staff at every level up to 255 that an article can require, and above it.
-    required = held.select("department_id", "n", F.explode(F.sequence(F.lit(0), F.col("security_level").cast("int")))
-                           .cast("short").alias("required"))
+    levels_below = F.sequence(F.lit(0).cast("short"), "security_level")
+    required = held.select("department_id", "n", F.explode(levels_below).alias("required"))
     cleared = required.groupBy("department_id", "required").agg(F.sum("n").alias("cleared_staff"))
     articles = src.articles.where(F.col("published_at").isNotNull()).select("article_id", "security_level")
     reachable = articles.withColumn("required", F.greatest("security_level", F.lit(0).cast("short"))) \

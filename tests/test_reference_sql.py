@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from starpress.plans import analytics, audits, history, jobs, reports, timelines, warehouse
+from starpress.plans import analytics, audits, history, jobs, nightly, reports, timelines, warehouse
 from starpress.plans.oracle import oracle_queries
 from starpress.sources import SOURCE_TABLES
 from starpress.streaming import audit_fact, escalation_alerts, views_per_hour
@@ -38,6 +38,7 @@ QUERIES = {
     "heavy_hitter_articles": analytics.heavy_hitter_articles,
     "article_reach": analytics.article_reach, "workflow_backlog": timelines.workflow_backlog,
     "workflow_order_violations": timelines.workflow_order_violations, "reading_visits": timelines.reading_visits,
+    "fact_article_lifecycle": nightly.fact_article_lifecycle,
     "source_row_counts": audits.source_row_counts,
     "warehouse_row_counts": audits.warehouse_row_counts,
     "check_email_unique": audits.check_email_unique,
@@ -56,7 +57,7 @@ ON_ODD = ["dim_action", "dim_article", "dim_user", "dim_department", "fact_audit
           "fact_article_view", "workflow_report", "readership_report", "content_performance",
           "notification_reconciliation", "status_reconciliation", "check_narrowing",
           "user_department_history", "article_tag_bridge", "top_articles_by_category", "article_reach",
-          "workflow_backlog", "workflow_order_violations", "reading_visits", "workflow_bottlenecks"]
+          "workflow_backlog", "workflow_order_violations", "reading_visits", "workflow_bottlenecks", "fact_article_lifecycle"]
 
 
 def _norm(v):
