@@ -19,12 +19,17 @@ def range_count(df: DataFrame, wanted: int | None = None) -> int:
     return min(wanted or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_RANGES)
 
 
-def range_bounds(df: DataFrame, column: Column, ranges: int) -> list:
-    """Up to ``ranges`` - 1 values of the column, picked by their hash: a repeatable sample."""
+def range_bounds(df: DataFrame, column: Column, ranges: int, row_key: Sequence[str] | None = None) -> list:
+    """Up to ``ranges`` - 1 values of the column, picked by their hash: a repeatable sample.
+
+    Where values repeat, ``row_key`` names columns that tell rows apart. Else the repeats of one value
+    could take up the whole sample.
+    """
     if ranges < 2:
         return []
-    picked = (df.select(column.alias("_bound")).where(F.col("_bound").isNotNull())
-              .orderBy(F.xxhash64("_bound"), "_bound").limit(ranges - 1))
+    chance = F.xxhash64(*row_key) if row_key else F.xxhash64(column)
+    picked = (df.select(column.alias("_bound"), chance.alias("_chance")).where(F.col("_bound").isNotNull())
+              .orderBy("_chance", "_bound").limit(ranges - 1))
     return sorted({row["_bound"] for row in picked.collect()})
 
 
@@ -47,7 +52,7 @@ def with_previous(rows: DataFrame, key: str, order_by: Sequence[str], columns: S
     spread over many tasks. ``rows`` is read three times: store it first if it is dear to compute.
     """
     split_by = F.col(order_by[0]) if split_by is None else split_by
-    bounds = range_bounds(rows, split_by, range_count(rows, ranges))
+    bounds = range_bounds(rows, split_by, range_count(rows, ranges), [key, *order_by])
     place = F.when(split_by.isNull(), 0).otherwise(range_of(split_by, bounds))
     own = rows.withColumns({"_range": place, "_row": F.struct(*columns), "_own": F.lit(1)})
     lasts = own.groupBy(key, "_range").agg(F.max_by("_row", F.struct(*order_by)).alias("_row"))
@@ -65,7 +70,7 @@ def with_running_total(rows: DataFrame, key: str, order_by: Sequence[str], amoun
     Works like ``with_previous``: each range of a key starts from the sum of the ranges before it.
     """
     split_by = F.col(order_by[0]) if split_by is None else split_by
-    bounds = range_bounds(rows, split_by, range_count(rows, ranges))
+    bounds = range_bounds(rows, split_by, range_count(rows, ranges), [key, *order_by])
     place = F.when(split_by.isNull(), 0).otherwise(range_of(split_by, bounds))
     own = rows.withColumns({"_range": place, "_amount": amount.cast("long"), "_own": F.lit(1)})
     sums = own.groupBy(key, "_range").agg(F.sum("_amount").alias("_amount"))
@@ -77,3 +82,15 @@ def with_running_total(rows: DataFrame, key: str, order_by: Sequence[str], amoun
     return (own.unionByName(carried, allowMissingColumns=True)
             .withColumn(to, F.coalesce(F.sum("_amount").over(within), F.lit(0)).cast("long"))
             .where("_own = 1").drop("_range", "_amount", "_own"))
+
+
+def interleaved(columns: Sequence[Column], bounds: Sequence[list]) -> Column:
+    """One number that grows with all columns at once: the bits of their range numbers by turns.
+
+    Rows sorted by it are near each other in every column.
+    """
+    places = [F.when(c.isNull(), 0).otherwise(range_of(c, b)).cast("long") for c, b in zip(columns, bounds)]
+    bits = max(len(b) for b in bounds).bit_length()
+    taken = [F.shiftleft(F.shiftright(place, bit).bitwiseAND(F.lit(1).cast("long")), bit * len(places) + turn)
+             for bit in range(bits) for turn, place in enumerate(places)]
+    return sum(taken[1:], taken[0]) if taken else F.lit(0).cast("long")

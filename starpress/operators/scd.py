@@ -126,7 +126,7 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str,
     null key are spread by ``salt_by`` instead.
     """
     sampled = sample if sample is not None else events
-    bounds = range_bounds(sampled, epoch_micros(at), range_count(events, ranges))
+    bounds = range_bounds(sampled, epoch_micros(at), range_count(events, ranges), salt_by)
     reached = F.sequence(F.when(F.col("lookup_from").isNull(), 0).otherwise(range_of(epoch_micros("lookup_from"), bounds)),
                          F.when(F.col("valid_to").isNull(), len(bounds)).otherwise(range_of(epoch_micros("valid_to"), bounds)))
     # A version that ends before it starts is never valid.

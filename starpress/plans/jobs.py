@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from ..functions import case_fold
 from ..operators.dedup import distinct_by_key
 from ..operators.inserts import first_broken, row_rules, with_parents
+from ..operators.layout import write_clustered
 from ..session import scratch_path
 from ..sources import FEED_REFERENCES, REFERENCES, SOURCE_TABLES, Source
-from ..sources.sinks import join_path, read_if_exists, write_by_month, write_table
+from ..sources.sinks import join_path, read_if_exists, stored, write_by_month, write_table
 from . import facts as FCT
 from .star import Star, stored_dimensions
 
@@ -135,6 +136,22 @@ def fact_layout_by_month(spark: SparkSession, root: str,
     return reduce(DataFrame.unionByName, frames)
 
 
+def fact_layout_clustered(spark: SparkSession, root: str, out_root: str | None = None,
+                          files: int | None = None) -> DataFrame:
+    """Write both facts so that filters on date, article or user each read few files, then describe
+    every file: its rows and its range of the three keys."""
+    out_root = out_root or scratch_path(spark, "facts-clustered")
+    star, columns = Star(spark, root), ["date_id", "article_sk", "user_sk"]
+    frames = []
+    for name, fact in (("fact_audit_log", star.fact_audit_log), ("fact_article_view", star.fact_article_view)):
+        path = write_clustered(stored(fact, name), join_path(out_root, name), columns, FACT_IDS[name], files)
+        ranges = [f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max)]
+        per_file = spark.read.parquet(path).groupBy(F.col("_metadata.file_name").alias("file_name"))
+        frames.append(per_file.agg(F.count(F.lit(1)).alias("row_count"), *ranges).withColumn("fact_name", F.lit(name)))
+    found = reduce(DataFrame.unionByName, frames)
+    return found.select("fact_name", *[c for c in found.columns if c != "fact_name"])
+
+
 # ---------------------------------------------------------------- incremental readership load
 
 def _ts(value: dt.datetime) -> F.Column:

@@ -8,6 +8,7 @@ anonymous reader) are therefore collapsed before any join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import count_true, ratio, rtrim_blanks, text_key, trunc_div
 from ..operators.joins import join_slice
 from ..operators.keys import UNKNOWN_KEY
+from ..operators.measures import ADDITIVE, FLAG, NON_ADDITIVE, Catalogue, summarize
 from ..operators.ranges import with_previous
 from ..session import scratch_path
 from ..sources.sinks import join_path, stored, write_table
@@ -128,24 +130,21 @@ def content_performance(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("escalated_events").cast("long"), zero).alias("escalated_events"))
 
 
-def measure_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Workflow fact by calendar month and category: additive measures summed,
-    flags counted, the non-additive word count only maximised."""
+WORKFLOW_MEASURES = Catalogue(
+    {"process_time": ADDITIVE, "is_escalated": FLAG, "article_word_count": NON_ADDITIVE},
+    {"dim_date": "date_id", "dim_user": "user_sk", "dim_article": "article_sk", "dim_action": "action_sk",
+     "dim_category": "category_sk", "dim_tag": "tag_sk", "dim_department": "department_sk"})
+
+
+def measure_rollup(spark: SparkSession, root: str,
+                   by: Sequence[str] = ("dim_date.year", "dim_date.month", "dim_category.category")) -> DataFrame:
+    """Workflow fact by any dimension attributes (calendar month and category unless told otherwise):
+    additive measures summed, flags counted, the non-additive word count only maximised."""
     star = Star(spark, root)
-    per_key = star.fact_audit_log.groupBy("date_id", "category_sk").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("process_time").alias("pt"),
-        count_true("is_escalated").alias("esc"), F.max("article_word_count").alias("mwc"))
-    dated = join_slice(per_key, star.dim_date.select("date_id", "year", "month"), "date_id")
-    cat = star.dim_category.select("category_sk", F.col("category"))
-    named = join_slice(dated, cat, "category_sk", "left")
-    g = named.groupBy("year", "month", "category").agg(
-        F.sum("n").alias("events"), F.sum("pt").alias("total_process_time_sec"),
-        F.sum("esc").alias("escalated_events"), F.max("mwc").alias("max_word_count"))
-    return g.select("year", "month", "category", F.col("events").cast("long"),
-                    F.col("total_process_time_sec").cast("long"),
-                    F.col("escalated_events").cast("long"),
-                    ratio(F.col("escalated_events"), F.col("events")).alias("escalation_rate"),
-                    F.col("max_word_count").cast("int"))
+    found = summarize(star.fact_audit_log, star.dims, WORKFLOW_MEASURES, by, {
+        "total_process_time_sec": ("process_time", "sum"), "escalated_events": ("is_escalated", "count"),
+        "escalation_rate": ("is_escalated", "rate"), "max_word_count": ("article_word_count", "greatest")})
+    return found.withColumnRenamed("rows", "events")
 
 
 def between_dates(fact: DataFrame, start_id: int, end_id: int) -> DataFrame:
