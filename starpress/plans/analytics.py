@@ -18,6 +18,7 @@ from ..operators.dedup import distinct_by_key
 from ..operators.joins import join_slice
 from ..operators.topk import top_k_per_group
 from ..sources import Source
+from ..sources.sinks import stored
 from .star import Star
 
 # The lead reviewer who receives submission notifications.
@@ -205,17 +206,27 @@ def department_engagement(spark: SparkSession, root: str) -> DataFrame:
 READER_SKETCH_LG_K = 14
 
 
+# Up to this estimate, readers are counted exactly. The sketch is far more accurate than the
+# difference to 100, the number up to which results are promised to be exact.
+EXACT_READERS = 120
+
+
 def approx_unique_readers(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct signed-in readers per article and month, from
     mergeable HLL sketches (which can be unioned across months later), plus the
-    exact number of distinct reads."""
+    exact number of distinct reads. Small groups are counted exactly."""
+    keys = ["article_id", "month_start"]
+    # Repeated deliveries go first, so that one aggregate gives both numbers.
     v = Source(spark, root).view_events.filter(F.col("user_id").isNotNull()) \
-        .select("view_id", "article_id", "user_id", month_start("event_ts").alias("month_start"))
-    g = v.groupBy("article_id", "month_start").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", READER_SKETCH_LG_K)).alias("readers"),
-        F.count_distinct("view_id").alias("reads"))
-    return g.select("article_id", "month_start", F.col("readers").cast("long"),
-                    F.col("reads").cast("long"))
+        .select("view_id", "article_id", "user_id", month_start("event_ts").alias("month_start")).distinct()
+    g = stored(v.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", READER_SKETCH_LG_K)).alias("estimate"),
+        F.count(F.lit(1)).alias("reads")), "reader-sketches")
+    small = g.where(F.col("estimate") <= EXACT_READERS).select(*keys)
+    exact = (v.select(*keys, "user_id").join(small, keys, "left_semi").distinct()
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("exact")))
+    return g.join(exact, keys, "left").select(*keys, F.coalesce("exact", "estimate").cast("long").alias("readers"),
+                                              F.col("reads").cast("long"))
 
 
 def process_time_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
@@ -242,6 +253,7 @@ def heavy_hitter_articles(spark: SparkSession, root: str, share: float = 0.01) -
     """
     per_article = (Source(spark, root).view_events.select("view_id", "article_id")
                    .groupBy("article_id").agg(F.count_distinct("view_id").alias("views")))
+    per_article = stored(per_article, "reads-per-article")
     total = per_article.agg(F.sum("views").alias("n")).first()["n"] or 0
     hitters = per_article.filter(F.col("views") >= F.lit(share * total))
     return hitters.select("article_id", F.col("views").cast("long"),

@@ -120,8 +120,9 @@ def dim_article(articles: DataFrame) -> DataFrame:
     required clearance. Rows that do not fit the target columns are left out."""
     fits = articles.select("article_id", "title", "content", "status", "security_level") \
         .filter(article_fits())
-    keyed = assign_keys(fits, "article_sk", ["article_id"])
-    return keyed.select("article_sk", "article_id", "title", "content", "status",
+    # Only the ids are sorted to number them, not the bodies.
+    keys = assign_keys(fits.select("article_id"), "article_sk", ["article_id"])
+    return fits.join(keys, "article_id").select("article_sk", "article_id", "title", "content", "status",
                         "security_level")
 
 

@@ -99,8 +99,9 @@ def stage_audit_events(audit_events: DataFrame, articles: DataFrame, users: Data
     The actor's key and clearance are the current ones, or with ``versions`` (user versions with
     ``lookup_from``) those valid at event time.
     """
-    ev = distinct_by_key(audit_events.select("log_id", "action", "event_ts", "user_id",
-                                             "article_id"), "log_id")
+    # Repeated deliveries are equal in these columns. Grouping by all of them hashes the texts, where
+    # keeping the first text per id would sort them.
+    ev = audit_events.select("log_id", "action", "event_ts", "user_id", "article_id").distinct()
     arts = article_slice(articles, dims["dim_article"], dims["dim_category"], dims["dim_tag"])
     if versions is None:
         actors = actor_slice(users, dims["dim_user"], dims["dim_department"])

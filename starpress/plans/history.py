@@ -16,7 +16,7 @@ from ..operators.scd import (interval_problems, scd0_merge, scd1_merge, scd2_mer
                              with_open_start)
 from ..session import checkpoint_root
 from ..sources import Source
-from ..sources.sinks import publish, publish_staged
+from ..sources.sinks import publish, publish_staged, stored
 from . import dimensions as D
 from . import facts as FCT
 from .star import Star
@@ -54,9 +54,8 @@ def stage_user_changes(changes: DataFrame, roles: DataFrame, dim_user: DataFrame
     return ch.withColumn("reason", reason).drop("_role_level", "_variants")
 
 
-def merge_user_changes(dim_user: DataFrame, changes: DataFrame, roles: DataFrame) -> DataFrame:
-    """The user dimension after applying a change feed (all versions)."""
-    staged = stage_user_changes(changes, roles, dim_user)
+def apply_user_changes(dim_user: DataFrame, staged: DataFrame) -> DataFrame:
+    """The user dimension (all versions) after the staged changes that can be applied."""
     ok = (staged.filter(F.col("reason").isNull())
           .select("user_id", *USER_TRACKED, "changed_at").distinct())
     return scd2_merge(dim_user, ok, "user_id", "user_sk", USER_TRACKED, "changed_at",
@@ -64,10 +63,18 @@ def merge_user_changes(dim_user: DataFrame, changes: DataFrame, roles: DataFrame
                              "change_reason": F.lit(CHANGE_REASON)})
 
 
+def merge_user_changes(dim_user: DataFrame, changes: DataFrame, roles: DataFrame) -> DataFrame:
+    """The user dimension after applying a change feed (all versions)."""
+    return apply_user_changes(dim_user, stage_user_changes(changes, roles, dim_user))
+
+
+def user_change_list(staged: DataFrame) -> DataFrame:
+    """Staged changes that were not applied, with the reason."""
+    return staged.filter(F.col("reason").isNotNull()).select("change_id", "user_id", "changed_at", "reason")
+
+
 def rejected_user_changes(star: Star) -> DataFrame:
-    staged = stage_user_changes(star.src.user_changes, star.src.security_roles, star.dim_user)
-    return staged.filter(F.col("reason").isNotNull()).select("change_id", "user_id",
-                                                             "changed_at", "reason")
+    return user_change_list(stage_user_changes(star.src.user_changes, star.src.security_roles, star.dim_user))
 
 
 def user_change_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -83,8 +90,9 @@ def scd2_user_merge(spark: SparkSession, root: str, out: str | None = None) -> D
     """User dimension after the staff change feed: every version, old ones closed.
     Writes the new dimension and the changes it did not apply."""
     star = Star(spark, root)
-    return publish("scd2_user_merge", merged_user_dimension(star).select(*USER_VERSION_COLUMNS),
-                   rejected_user_changes(star), out=out)
+    staged = stored(stage_user_changes(star.src.user_changes, star.src.security_roles, star.dim_user), "user-changes")
+    return publish("scd2_user_merge", apply_user_changes(star.dim_user, staged).select(*USER_VERSION_COLUMNS),
+                   user_change_list(staged), out=out)
 
 
 def user_history_rebuild(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from ..sources.store import TableStore, table_changes
 from . import dimensions as D
 from . import facts as FCT
 from .history import (article_update_rejects, latest_article_values, merge_user_changes, stage_article_updates,
-                      stage_user_changes)
+                      stage_user_changes, user_change_list)
 from .star import Star
 
 # The first load takes events that arrived before this time.
@@ -122,10 +122,9 @@ def update(store: TableStore, src: Source) -> DataFrame:
     changed = {name: store.write(name, dim.select(*dims[name].columns))
                for name, dim in update_dimensions(src, dims, events["fact_audit_log"]).items()}
     after = {**dims, **{name: store.read(name, [load]) for name, load in changed.items()}}
-    rejected = stage_user_changes(src.user_changes, src.security_roles, dims["dim_user"]).where("reason is not null")
+    changes = stage_user_changes(src.user_changes, src.security_roles, dims["dim_user"])
     left_out = {
-        "user_changes_rejected": store.write("user_changes_rejected",
-                                             rejected.select("change_id", "user_id", "changed_at", "reason")),
+        "user_changes_rejected": store.write("user_changes_rejected", user_change_list(changes)),
         "article_updates_rejected": store.write("article_updates_rejected", article_update_rejects(src.article_updates))}
     people = with_open_start(after["dim_user"].where(F.col("user_sk") != UNKNOWN_KEY), "user_id")
     staged = stage_facts(src, events, after, current_articles(src, after["dim_article"]), people)

@@ -19,12 +19,15 @@ from ..sources.reader import table_path
 from ..sources.sinks import join_path, read_if_exists
 
 
+# Files per micro-batch. A log of any length is then worked off in batches of bounded size.
+FILES_PER_BATCH = 1000
+
+
 def read_stream(spark: SparkSession, root: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A source table (one file, or a folder of part files) as a stream, with its declared schema."""
-    reader = spark.readStream.schema(SOURCE_TABLES[name].schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = (spark.readStream.schema(SOURCE_TABLES[name].schema)
+              .option("maxFilesPerTrigger", max_files_per_trigger))
     # A stream reads folders only; as a pattern, the path can also be a single file.
     return reader.parquet(table_path(root, name).replace(f"{name}.parquet", f"{name}[.]parquet"))
 
