@@ -3,10 +3,11 @@
 A byte goes if it lies in a 50-byte string that also starts in a document with a smaller id.
 
 Equal strings must meet in one task without sending every string around. Each 50-byte string
-belongs to its anchor, the 20-byte substring with the smallest hash in it: equal strings have
+belongs to its anchor, the 24-byte substring with the smallest hash in it: equal strings have
 equal anchors. Neighbouring strings mostly share their anchor and travel together as one
 fragment of text. A first pass counts in how many documents each anchor occurs; only fragments
-whose anchor is repeated are compared.
+whose anchor is repeated are compared. Copies of whole documents are found by their checksum
+before, so only the first of them takes part.
 
 Fragments are compared through a Burrows-Wheeler transform. Starting from the whole suffix
 order, every interval of suffixes is extended backward by one byte at a time, breadth first,
@@ -28,10 +29,10 @@ from pyspark.sql import functions as F
 
 from .common import stored, utf8
 
-ANCHOR = 20
-# Bits of the filter of repeated anchors (16 MB). A fuller filter lets more fragments through
+ANCHOR = 24
+# Bits of the filter of repeated anchors (32 MB). A fuller filter lets more fragments through
 # and changes no result.
-FILTER_BITS = 27
+FILTER_BITS = 28
 COUNTED_BITS = 40  # leading bits of an anchor's hash that are counted
 SLICE_BITS = 15
 LONGEST_RUN = 256  # strings per fragment
@@ -54,7 +55,7 @@ def _anchors(text: np.ndarray, length: int) -> np.ndarray:
     four = joined(two, two, 2)
     eight = joined(four, four, 4)
     sixteen = joined(eight, eight, 8)
-    hashes = joined(sixteen, four, 16)
+    hashes = joined(sixteen, eight, 16)
     hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     hashes ^= hashes >> np.uint64(32)
     window, covered = length - ANCHOR + 1, 1
@@ -367,6 +368,13 @@ def _merged(lows: list[int], highs: list[int]) -> list[list[int]]:
     return spans
 
 
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        spans = [_merged(low.as_py(), high.as_py()) for low, high in zip(batch["lows"], batch["highs"])]
+        ends = [pa.array([[span[end] for span in row] for row in spans], pa.list_(pa.int64())) for end in (0, 1)]
+        yield pa.RecordBatch.from_arrays([batch["id"], batch["text_hash"], *ends], names=["id", "text_hash", "lows", "highs"])
+
+
 def _inside_character(text: bytes, at: int) -> bool:
     return at < len(text) and text[at] & 0xC0 == 0x80
 
@@ -376,7 +384,7 @@ def _cut(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[
         out = []
         for text, low, high in zip(batch["text"], batch["lows"], batch["highs"]):
             text, kept, at = text.as_py(), [], 0
-            spans = _merged(low.as_py() or [], high.as_py() or [])
+            spans = list(zip(low.as_py() or [], high.as_py() or []))
             for start, end in spans:
                 while whole_characters and _inside_character(text, start):
                     start += 1
@@ -399,17 +407,28 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     Adds ``n_bytes`` (of the text), ``kept`` (the remaining UTF-8 bytes) and ``n_spans`` (runs
     removed), replacing columns of these names and the text column. A cut can fall inside a
-    character, unless ``whole_characters`` keeps the characters at both ends of it. Strings are judged on the input texts and never reach across documents; overlaps
-    count. Null texts count as empty. Rows that share a key don't remove from each other, and
-    rows with a null key neither remove nor lose anything. ``length`` is at least 20.
+    character, unless ``whole_characters`` keeps the characters at both ends of it. Strings are
+    judged on the input texts and never reach across documents; overlaps count. Null texts count as empty. Rows that share a key don't remove from each other, and
+    rows with a null key neither remove nor lose anything. ``length`` is at least 24.
     """
     others = [c for c in docs.columns if c not in (text, "n_bytes", "kept", "n_spans")]
     rows = docs.select(F.col(key).cast("long").alias("_id"), F.xxhash64(text).alias("_hash"),
-                       utf8(text).alias("text"), F.struct(*others).alias("_row"))
-    spans = removed_spans(rows.select(F.col("_id").alias("id"), F.col("_hash").alias("text_hash"), "text"), length)
-    lists = spans.groupBy("id", "text_hash").agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
-    joined = (rows.join(lists, (F.col("_id") == F.col("id")) & (F.col("_hash") == F.col("text_hash")), "left")
-              .select("_row", "text", "lows", "highs"))
+                       F.xxhash64(F.lit(1), text).alias("_check"), utf8(text).alias("text"), F.struct(*others).alias("_row"))
+    # A copy of an earlier text goes as a whole, and what the copy holds is in the earlier one too.
+    firsts = stored(rows.where("_id is not null").groupBy("_hash", "_check")
+                    .agg(F.min("_id").alias("_first"), F.max("_id").alias("_last")).where("_first < _last").drop("_last"),
+                    "first-copies")
+    rows = rows.join(firsts, ["_hash", "_check"], "left").withColumn(
+        "_copy", F.coalesce((F.col("_id") > F.col("_first")) & (F.octet_length("text") >= length), F.lit(False)))
+    spans = removed_spans(rows.where("not _copy").select(F.col("_id").alias("id"), F.col("_hash").alias("text_hash"), "text"),
+                          length)
+    lists = (spans.groupBy("id", "text_hash").agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
+             .mapInArrow(_merge_spans, "id long, text_hash long, lows array<long>, highs array<long>"))
+    joined = rows.join(stored(lists, "removed-spans"), (F.col("_id") == F.col("id")) & (F.col("_hash") == F.col("text_hash")),
+                       "left")
+    whole = [("lows", F.lit(0)), ("highs", F.octet_length("text"))]
+    joined = joined.select("_row", "text", *[F.when(F.col("_copy"), F.array(end.cast("long"))).otherwise(F.col(name)).alias(name)
+                                             for name, end in whole])
     schema = joined.select("_row", F.lit(0).cast("long").alias("n_bytes"), F.lit(b"").alias("kept"),
                            F.lit(0).cast("long").alias("n_spans")).schema
     return joined.mapInArrow(lambda batches: _cut(batches, whole_characters), schema).select("_row.*", "n_bytes", "kept", "n_spans")
