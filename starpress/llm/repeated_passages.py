@@ -3,7 +3,7 @@
 A byte goes if it lies in a 50-byte string that also starts in a document with a smaller id.
 
 Equal strings must meet in one task without sending every string around. Each 50-byte string
-belongs to its anchor, the 24-byte substring with the smallest hash in it: equal strings have
+belongs to its anchor, the 28-byte substring with the smallest hash in it: equal strings have
 equal anchors. Neighbouring strings mostly share their anchor and travel together as one
 fragment of text. A first pass counts in how many documents each anchor occurs; only fragments
 whose anchor is repeated are compared. Copies of whole documents are found by their checksum
@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 
 from .common import stored, utf8
 
-ANCHOR = 24
+ANCHOR = 28
 # Bits of the filter of repeated anchors (32 MB). A fuller filter lets more fragments through
 # and changes no result.
 FILTER_BITS = 28
 COUNTED_BITS = 40  # leading bits of an anchor's hash that are counted
+BUCKET_BITS = 10  # of these, the ones that choose where an anchor is counted
 SLICE_BITS = 15
 LONGEST_RUN = 256  # strings per fragment
 PART = 1 << 20  # bytes of text handled at once
@@ -55,7 +56,7 @@ def _anchors(text: np.ndarray, length: int) -> np.ndarray:
     four = joined(two, two, 2)
     eight = joined(four, four, 4)
     sixteen = joined(eight, eight, 8)
-    hashes = joined(sixteen, eight, 16)
+    hashes = joined(joined(sixteen, eight, 16), four, 24)
     hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     hashes ^= hashes >> np.uint64(32)
     window, covered = length - ANCHOR + 1, 1
@@ -116,41 +117,42 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int):
 
 def repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
     """A filter with a bit for every anchor that occurs in two or more texts."""
+    rest = COUNTED_BITS - BUCKET_BITS
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's different anchors, four bytes each, by bucket."""
         for _, _, rows, _, _, _, anchors in _runs(batches, length):
-            anchors = anchors >> np.uint64(64 - COUNTED_BITS)
+            anchors = (anchors >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
             order = np.lexsort((rows, anchors))
             rows, anchors = rows[order], anchors[order]
-            other = np.ones(len(rows), bool)
-            other[1:] = anchors[1:] != anchors[:-1]
-            both = other.copy()
-            both[1:] |= rows[1:] != rows[:-1]
-            first = np.flatnonzero(other)
-            yield pa.RecordBatch.from_arrays([pa.array(anchors[first].view(np.int64)),
-                                              pa.array(np.add.reduceat(both.astype(np.int64), first))],
-                                             names=["anchor", "n"])
+            new = np.append(True, (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1]))
+            buckets, starts = np.unique(anchors[new] >> rest, return_index=True)
+            ends = np.append(starts, new.sum()).astype(np.int32) * 4
+            packed = (anchors[new] & ((1 << rest) - 1)).astype("<u4")
+            yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.Array.from_buffers(
+                pa.binary(), len(buckets), [None, pa.py_buffer(ends), pa.py_buffer(packed)])], names=["bucket", "anchors"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(0, np.int64)
+        """The bits of anchors that arrive more than once."""
+        found = [np.zeros(0, np.int64)]
         for batch in batches:
-            bits = np.append(bits, batch["bit"].to_numpy())
-            if len(bits) > 1 << 22:
-                bits = np.unique(bits)
-        numbers, starts = np.unique(np.sort(bits) >> SLICE_BITS, return_index=True)
+            found += [bucket << rest | np.frombuffer(packed.as_py(), "<u4").astype(np.int64)
+                      for bucket, packed in zip(batch["bucket"].to_pylist(), batch["anchors"])]
+        anchors = np.sort(np.concatenate(found))
+        bits = anchors[1:][anchors[1:] == anchors[:-1]] >> (COUNTED_BITS - FILTER_BITS)
+        numbers, starts = np.unique(bits >> SLICE_BITS, return_index=True)
         slices = []
-        for inside in np.split(np.sort(bits) & ((1 << SLICE_BITS) - 1), starts[1:]) if len(bits) else []:
+        for inside in np.split(bits & ((1 << SLICE_BITS) - 1), starts[1:]) if len(bits) else []:
             slices.append(np.zeros(1 << SLICE_BITS, bool))
             slices[-1][inside] = True
             slices[-1] = np.packbits(slices[-1]).tobytes()
         yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(slices, pa.binary())],
                                          names=["slice", "bits"])
 
-    repeated = texts.mapInArrow(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    bits = (repeated.select(F.shiftright("anchor", COUNTED_BITS - FILTER_BITS).alias("bit"))
-            .repartition(F.shiftright("bit", SLICE_BITS)))
+    bits = texts.mapInArrow(count, "bucket int, anchors binary").repartition("bucket")
     out = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     size = (1 << SLICE_BITS) // 8
-    for row in bits.mapInArrow(fill, "slice long, bits binary").toLocalIterator():
+    for row in bits.mapInArrow(fill, "slice long, bits binary").collect():  # as large as the filter at most
         out[row["slice"] * size:(row["slice"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
     return out
 
@@ -409,7 +411,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     removed), replacing columns of these names and the text column. A cut can fall inside a
     character, unless ``whole_characters`` keeps the characters at both ends of it. Strings are
     judged on the input texts and never reach across documents; overlaps count. Null texts count as empty. Rows that share a key don't remove from each other, and
-    rows with a null key neither remove nor lose anything. ``length`` is at least 24.
+    rows with a null key neither remove nor lose anything. ``length`` is at least 28.
     """
     others = [c for c in docs.columns if c not in (text, "n_bytes", "kept", "n_spans")]
     rows = docs.select(F.col(key).cast("long").alias("_id"), F.xxhash64(text).alias("_hash"),
