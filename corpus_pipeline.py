@@ -31,10 +31,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    found = fuzzy_fingerprints.near_duplicates(docs)
-    others = found.where(F.col("component") != F.col("doc_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of every group of near duplicates.
+
+    Rows are told apart by their place in a stored copy, so repeated rows and rows without an id are
+    duplicates like any other.
+    """
+    rows = stored(docs.withColumn("_place", F.monotonically_increasing_id()), "numbered-documents")
+    found = fuzzy_fingerprints.near_duplicates(rows, key="_place")
+    others = found.where(F.col("component") != F.col("_place")).select("_place")
+    return rows.join(others, "_place", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
