@@ -19,9 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starpress.operators.topk import top_k_per_group
+
 from .common import utf8
 
 # N-grams are hashed into this many features.
@@ -140,13 +142,12 @@ def train(docs: DataFrame, usable: Column, key: str = "doc_id", text: str = "tex
     smallest hash of their key, so it doesn't depend on the order or layout of the table.
     Texts without a letter and rows without a language are not used.
     """
-    rows = docs.where(usable & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy("h", "id")
-    picked = (rows.select(F.col(lang).alias("lang"), F.col(key).alias("id"), F.xxhash64(key).alias("h"))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= TEXTS_PER_LANGUAGE)
-              .select("id").distinct().limit(TEXTS_PER_LANGUAGE * MOST_LANGUAGES))
-    sample = (rows.join(F.broadcast(picked), F.col(key) == F.col("id"), "left_semi")
-              .select(F.col(key).alias("id"), F.col(lang).alias("lang"), utf8(text).alias("text"))
+    rows = (docs.where(usable & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+            .select(F.col(lang).alias("lang"), F.col(key).alias("id"), F.col(text).alias("text")))
+    order = [F.xxhash64("id"), F.col("id")]
+    picked = top_k_per_group(rows.select("lang", "id"), ["lang"], order, TEXTS_PER_LANGUAGE, ["id"])
+    picked = picked.select("id").distinct().orderBy(*order).limit(TEXTS_PER_LANGUAGE * MOST_LANGUAGES)
+    sample = (rows.join(F.broadcast(picked), "id", "left_semi").select("id", "lang", utf8("text").alias("text"))
               .mapInArrow(_sets, "lang string, features array<int>").toArrow())
     table = sample.to_pydict() if sample.num_rows else {"lang": [], "features": []}
     order = sorted(range(len(table["lang"])), key=lambda i: (table["lang"][i], table["features"][i]))

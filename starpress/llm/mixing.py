@@ -159,9 +159,11 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
 
 
 def repeat_by_copies(docs: DataFrame, decisions: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The mixed documents: each row of ``docs`` as often as its decision says."""
-    chosen = (decisions.where("copies > 0").select(F.col(key).alias("_key"), "copies")
-              .dropDuplicates(["_key"]))
+    """The mixed documents: each row of ``docs`` as often as its decision says.
+
+    Rows that share a key can't be told apart: all are taken as often as the most taken one.
+    """
+    chosen = decisions.where("copies > 0").groupBy(F.col(key).alias("_key")).agg(F.max("copies").alias("_copies"))
     return (docs.join(chosen, F.col(key).eqNullSafe(F.col("_key")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*[docs[c] for c in docs.columns]))

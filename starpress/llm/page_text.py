@@ -223,11 +223,12 @@ def train(pages: DataFrame, key: str = "page_id", html: str = "html") -> Content
     Taken are the pages with the smallest hash of their key. Without any such page, the
     model knows only the tags and words that name a part outright.
     """
-    marked = pages.where(F.col(html).rlike("(?i)<(article|main)[ >]"))
-    picked = (marked.select(F.col(key).alias("id"), F.xxhash64(key).alias("h")).orderBy("h", "id")
+    marked = (pages.where(F.col(html).rlike("(?i)<(article|main)[ >]"))
+              .select(F.col(key).alias("id"), F.col(html).alias("html")))
+    picked = (marked.select("id", F.xxhash64("id").alias("h")).orderBy("h", "id")
               .limit(TRAINING_PAGES).select("id").distinct())
-    counts = (marked.join(F.broadcast(picked), F.col(key) == F.col("id"), "left_semi")
-              .select(utf8(html).alias("html")).mapInArrow(_count, "feature string, content boolean, n long")
+    counts = (marked.join(F.broadcast(picked), "id", "left_semi")
+              .select(utf8("html").alias("html")).mapInArrow(_count, "feature string, content boolean, n long")
               .groupBy("feature", "content").agg(F.sum("n").alias("n"))
               # Rare class words say little; this bounds the model.
               .orderBy(F.desc("n"), "feature", "content").limit(20_000))

@@ -36,9 +36,9 @@ def corpus():
 @pytest.fixture()
 def documents(spark, corpus):
     """The corpus as a table whose extra columns clash with names the operators use."""
-    rows = [(*row, "extra", 7) for row in corpus]
-    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, "
-                                       "component string, size int").repartition(5)
+    rows = [(*row, "extra", 7, "other", 9, 0) for row in corpus]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, component string, "
+                                       "size int, id string, copies int, key int").repartition(5)
 
 
 @pytest.fixture()

@@ -94,3 +94,16 @@ def test_texts_in_no_learned_language_are_dropped(spark, documents, corpus):
         docs = labelled.withColumn("lang", F.when(F.col("lang").isin(learned), F.col("lang")))
         kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
         assert kept == {c[0] for c in corpus[:240] if c[2] in learned}
+
+
+def test_one_row_of_every_near_duplicate_group_stays(spark, documents, corpus):
+    """Repeated rows and rows without an id are copies like any other."""
+    more = ("en", "s", "c", 1, "i", 1, 1)
+    again = documents.unionByName(documents).unionByName(
+        spark.createDataFrame([(None, text, *more) for text in (corpus[0][1], "a text of its own", "a text of its own")],
+                              documents.schema))
+    kept = corpus_pipeline.keep_one_near_duplicate(spark, again, "")
+    texts = [r["text"] for r in kept.collect()]
+    groups = set(_groups({c[0]: _fingerprint(c[1]) for c in corpus}).values())
+    assert kept.columns == documents.columns
+    assert len(texts) == len(groups) + 1 and texts.count("a text of its own") == 1

@@ -35,9 +35,10 @@ def test_ids_equal_those_of_the_full_tokenizer(vocabulary, tokenizer):
 
 
 def test_every_document_is_packed_whole(spark, documents, corpus, tokenizer, tmp_path):
-    extra = [(corpus[0][0], corpus[0][1], "en", "again", "c", 1)] * 2 + [(None, "no id", "en", "s", "c", 1)] * 3
+    more = ("en", "again", "c", 1, "i", 1, 1)
+    extra = [(corpus[0][0], corpus[0][1], *more)] * 2 + [(None, "no id", *more)] * 3
     table = documents.unionByName(spark.createDataFrame(extra, documents.schema))
-    table.withColumns({c: F.lit(0) for c in ("key", "piece", "offset", "sequence_id")}) \
+    table.withColumns({c: F.lit(0) for c in ("piece", "offset", "sequence_id")}) \
         .write.parquet(f"{tmp_path}/documents.parquet")
     got = pack_documents(spark, str(tmp_path)).collect()
     want = Counter()
