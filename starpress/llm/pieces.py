@@ -11,6 +11,7 @@ the step alone, so a row is segmented the same way on every run and in every bat
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # how the vocabulary writes a blank
 LITERAL_SPACE = "\ud800"  # stands for that character where a text itself holds it; no valid text has it
-LONGEST_UNIT = 48  # longer units are cut; this keeps path sums within double precision
-UNITS_AT_ONCE = 250_000
+CHARACTERS_AT_ONCE = 1_700_000
+TABLE_BITS = 20
 _PRIME = np.uint64(0x100000001B3)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PieceVocabulary:
@@ -63,6 +65,30 @@ class PieceVocabulary:
             at = np.searchsorted(self.prefixes, np.uint64(value))
             self.ids[at], self.weights[at] = piece, weight
         self.byte_weight = float(self.weights[self.ids >= 0].min())
+        self._build_table()
+
+    def _build_table(self) -> None:
+        """Two tables from hash to prefix. The second holds those that lost their place in the first."""
+        every = np.arange(len(self.prefixes), dtype=np.int32)
+        self.table = np.zeros(1 << TABLE_BITS, np.int32)
+        slots = _slots(self.prefixes, _FACTOR)
+        self.table[slots] = every
+        lost = every[self.table[slots] != every]
+        for turn in count(2):
+            self.second_factor = np.uint64(pow(int(_FACTOR), turn, 1 << 64))
+            self.second = np.zeros(1 << TABLE_BITS, np.int32)
+            slots = _slots(self.prefixes[lost], self.second_factor)
+            self.second[slots] = lost
+            if (self.second[slots] == lost).all():
+                return
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are prefixes of pieces, and their places in ``prefixes``."""
+        at = self.table[_slots(hashes, _FACTOR)]
+        other = np.flatnonzero(self.prefixes[at] != hashes)
+        at[other] = self.second[_slots(hashes[other], self.second_factor)]
+        known = np.flatnonzero(self.prefixes[at] == hashes)
+        return known, at[known]
 
     def decode(self, ids: list[int]) -> str:
         """The text that was segmented."""
@@ -70,6 +96,10 @@ class PieceVocabulary:
         return b"".join([octets[i] for i in ids])[1:].decode()
 
 
+def _slots(hashes: np.ndarray, factor: np.uint64) -> np.ndarray:
+    return ((hashes * factor) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+
+
 def _prefix_hashes(text: str) -> list[int]:
     value, out = 0, []
     for char in text:
@@ -109,9 +139,8 @@ class _Lattices:
             fits = left[alive] >= size
             alive, value = alive[fits], value[fits]
             value = value * _PRIME + codes[alive + size - 1] + np.uint64(1)
-            at = np.minimum(np.searchsorted(vocabulary.prefixes, value), len(vocabulary.prefixes) - 1)
-            known = vocabulary.prefixes[at] == value
-            alive, value, at = alive[known], value[known], at[known]
+            known, at = vocabulary.find(value)
+            alive, value = alive[known], value[known]
             found = vocabulary.ids[at] >= 0
             if size == 1:
                 single[alive[found]] = True
@@ -136,14 +165,17 @@ class _Lattices:
         by_level = np.argsort(level, kind="stable")
         bounds = np.searchsorted(level[by_level], np.arange(1, lengths.max(initial=0) + 2))
         total = np.zeros(len(offset))
-        total[self.first] = 1.0
         through = np.zeros(len(begin))
-        # A constant factor per character keeps sums in range and cancels in every choice.
-        scale = 100.0 ** (end - begin)
+        # The logarithm of all paths to a node. Sums are taken relative to the node before, which
+        # keeps them in range in a unit of any length.
+        size = np.zeros(len(offset))
         for low, high in zip(bounds[:-1], bounds[1:]):
             edges = by_level[low:high]
-            through[edges] = total[begin[edges]] * weight[edges] * scale[edges]
-            np.add.at(total, end[edges], through[edges])
+            to = end[edges]
+            through[edges] = parts = weight[edges] * np.exp(size[begin[edges]] - size[to - 1])
+            nodes = to[np.flatnonzero(np.append(True, to[1:] != to[:-1]))]
+            np.add.at(total, to, parts)
+            size[nodes] = size[nodes - 1] + np.log(total[nodes])
         # For backward sampling: each node's choices end at node + cumulated probability.
         running = np.cumsum(through / total[end])
         is_last = np.append(end[1:] != end[:-1], True) if len(end) else np.zeros(0, bool)
@@ -170,10 +202,7 @@ class _Lattices:
 
 
 def _units(text: str) -> list[str]:
-    units = [SPACE + part for part in text.replace(SPACE, LITERAL_SPACE).split(" ")]
-    if max(map(len, units)) > LONGEST_UNIT:
-        units = [u[at:at + LONGEST_UNIT] for u in units for at in range(0, len(u), LONGEST_UNIT)]
-    return units
+    return [SPACE + part for part in text.replace(SPACE, LITERAL_SPACE).split(" ")]
 
 
 def _with_bytes(pieces: np.ndarray, vocabulary: PieceVocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -203,9 +232,10 @@ def segment(texts: list[str], seeds: np.ndarray, vocabulary: PieceVocabulary) ->
 
     def work_off() -> None:
         counts = np.array([len(units) for _, _, units in waiting])
-        numbers: dict[str, int] = {}
-        units = np.fromiter((numbers.setdefault(u, len(numbers)) for _, _, us in waiting for u in us),
-                            np.int64, counts.sum())
+        together = list(chain.from_iterable(us for _, _, us in waiting))
+        distinct = dict.fromkeys(together)
+        numbers = dict(zip(distinct, range(len(distinct))))
+        units = np.fromiter(map(numbers.__getitem__, together), np.int64, len(together))
         rows = np.repeat([row for row, _, _ in waiting], counts)
         position = np.concatenate([np.arange(at, at + len(us), dtype=np.uint64) for _, at, us in waiting])
         mixed = (seeds[rows] ^ (position * np.uint64(0xD6E8FEB86659FD93))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -219,10 +249,12 @@ def segment(texts: list[str], seeds: np.ndarray, vocabulary: PieceVocabulary) ->
     held = 0
     for row, text in enumerate(texts):
         units = _units(text)
-        for at in range(0, len(units), UNITS_AT_ONCE):
-            waiting.append((row, at, units[at:at + UNITS_AT_ONCE]))
-            held += len(waiting[-1][2])
-            if held >= UNITS_AT_ONCE:
+        share = (len(text) + 1) / len(units)  # characters per unit
+        step = max(1, int(CHARACTERS_AT_ONCE / share))
+        for at in range(0, len(units), step):
+            waiting.append((row, at, units[at:at + step]))
+            held += len(waiting[-1][2]) * share
+            if held >= CHARACTERS_AT_ONCE:
                 work_off()
                 held = 0
     if waiting:

@@ -96,6 +96,18 @@ def test_samples_follow_the_path_weights(vocabulary):
         assert n / count == pytest.approx(weights[path] / sum(weights.values()), abs=0.02)
 
 
+def test_pieces_cross_every_position_of_a_text_without_blanks(vocabulary):
+    text = "themselvesinternational" * 220
+    ids, totals = pieces.segment([text] * 30, np.arange(30, dtype=np.uint64), vocabulary)
+    ends, starts = np.cumsum(totals), set()
+    for e, n in zip(ends, totals):
+        row = ids[e - n:e].tolist()
+        assert vocabulary.decode(row) == text
+        starts.add(frozenset(np.cumsum([len(vocabulary.octets[i]) for i in row]).tolist()))
+    for position in (48, 96, 4800):  # no place where all samples are cut
+        assert not all(position in found for found in starts)
+
+
 PARAGRAPH = "<p>A made-up paragraph, long enough to be read &amp; kept{}.</p>"
 
 
