@@ -10,11 +10,13 @@ the step alone, so a row is segmented the same way on every run and in every bat
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,9 +132,20 @@ class _Lattices:
         left = np.repeat(starts + lengths, lengths) - np.arange(len(codes))  # characters to the unit's end
         self.first = starts + np.arange(len(units))
         self.last = self.first + lengths
-        node = np.arange(len(codes)) + unit_of
+        node = (np.arange(len(codes)) + unit_of).astype(np.int32)
+
+        begins, ends, ranks, pieces, weights = [], [], [], [], []
+        incoming = np.zeros(len(codes) + len(units), np.int32)  # edges that end at each node
+
+        def add(start: np.ndarray, size: int, piece: np.ndarray, weight: np.ndarray | float) -> None:
+            end = start + size  # no two edges of one call end at the same node
+            begins.append(start)
+            ends.append(end)
+            ranks.append(incoming[end])
+            incoming[end] += 1
+            pieces.append(piece)
+            weights.append(np.broadcast_to(weight, len(start)))
 
-        begins, ends, pieces, weights = [], [], [], []
         alive, value = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
         single = np.zeros(len(codes), bool)
         for size in range(1, vocabulary.longest + 1):
@@ -144,25 +157,25 @@ class _Lattices:
             found = vocabulary.ids[at] >= 0
             if size == 1:
                 single[alive[found]] = True
-            begins.append(node[alive[found]])
-            ends.append(node[alive[found]] + size)
-            pieces.append(vocabulary.ids[at[found]])
-            weights.append(vocabulary.weights[at[found]])
+            add(node[alive[found]], size, vocabulary.ids[at[found]], vocabulary.weights[at[found]])
         other = np.flatnonzero(~single)  # piece -1-c is character c written as bytes
-        begins.append(node[other])
-        ends.append(node[other] + 1)
-        pieces.append(-1 - codes[other].astype(np.int64))
-        weights.append(np.full(len(other), vocabulary.byte_weight))
-
-        begin, end = np.concatenate(begins), np.concatenate(ends)
-        piece, weight = np.concatenate(pieces), np.concatenate(weights)
-        order = np.argsort(end, kind="stable")
-        begin, end, piece, weight = begin[order], end[order], piece[order], weight[order]
+        add(node[other], 1, -1 - codes[other].astype(np.int32), vocabulary.byte_weight)
+
+        # Edges lie by the node they end at, shorter ones first.
+        after = np.cumsum(incoming)
+        end = np.repeat(np.arange(len(incoming), dtype=np.int32), incoming)
+        begin, piece, weight = np.empty(len(end), np.int32), np.empty(len(end), np.int32), np.empty(len(end))
+        for start, to, rank, found, share in zip(begins, ends, ranks, pieces, weights):
+            place = after[to] - incoming[to] + rank
+            begin[place], piece[place], weight[place] = start, found, share
+        for held in (begins, ends, ranks, pieces, weights):
+            held.clear()  # the sums below need the memory
         # Forward filtering, one distance from the unit's start after the other.
-        offset = np.zeros(len(codes) + len(units), np.int64)
+        offset = np.zeros(len(codes) + len(units), np.int32)
         offset[node + 1] = np.arange(len(codes)) - np.repeat(starts, lengths) + 1
         level = offset[end]
-        by_level = np.argsort(level, kind="stable")
+        # Small integers are sorted by radix, in linear time.
+        by_level = np.argsort(level.astype(np.uint16) if lengths.max(initial=0) < 1 << 16 else level, kind="stable")
         bounds = np.searchsorted(level[by_level], np.arange(1, lengths.max(initial=0) + 2))
         total = np.zeros(len(offset))
         through = np.zeros(len(begin))
@@ -183,13 +196,19 @@ class _Lattices:
         self.choices = np.where(is_last, end + 1.0, end + np.minimum(running - before, 1 - 1e-9))
         self.choices = np.maximum.accumulate(self.choices) if len(end) else self.choices
         self.begin, self.piece = begin, piece
+        self.last_edge = after - 1
+        self.floor = np.concatenate([[-1.0], self.choices[:-1]])  # where each edge's share begins
 
     def sample(self, units: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A segmentation of each listed unit: all edges in text order, and edges per unit."""
         at, goal, active = self.last[units], self.first[units], np.arange(len(units))
         steps, counts, step = [], np.zeros(len(units), np.int64), 0
         while len(active):
-            edge = np.searchsorted(self.choices, at + _uniform(seeds[active], step), side="right")
+            drawn, edge = at + _uniform(seeds[active], step), self.last_edge[at]
+            high = np.flatnonzero(self.floor[edge] > drawn)
+            while len(high):  # the longest piece is the likeliest, so few go on
+                edge[high] -= 1
+                high = high[self.floor[edge[high]] > drawn[high]]
             steps.append((active, edge))
             counts[active] += 1
             at = self.begin[edge]
@@ -233,8 +252,7 @@ def segment(texts: list[str], seeds: np.ndarray, vocabulary: PieceVocabulary) ->
     def work_off() -> None:
         counts = np.array([len(units) for _, _, units in waiting])
         together = list(chain.from_iterable(us for _, _, us in waiting))
-        distinct = dict.fromkeys(together)
-        numbers = dict(zip(distinct, range(len(distinct))))
+        numbers = defaultdict(count().__next__)
         units = np.fromiter(map(numbers.__getitem__, together), np.int64, len(together))
         rows = np.repeat([row for row, _, _ in waiting], counts)
         position = np.concatenate([np.arange(at, at + len(us), dtype=np.uint64) for _, at, us in waiting])
@@ -299,9 +317,15 @@ def decode(rows: DataFrame, vocabulary: PieceVocabulary, pieces: str = "pieces",
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [None if ids is None else shared.value.decode(ids) for ids in (p.as_py() for p in batch[pieces])]
-            yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], pa.array(texts, pa.string())],
-                                             names=[*kept, to])
+        octets = pa.array(shared.value.octets, pa.large_binary())
+        for batch in (whole.slice(at, 1024) for whole in batches for at in range(0, whole.num_rows, 1024)):
+            lists = batch[pieces]
+            taken = octets.take(lists.flatten())  # their bytes lie one after the other
+            ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False))
+            cuts = np.frombuffer(taken.buffers()[1], np.int64)[np.concatenate([[0], ends]).astype(np.int64)]
+            texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(cuts), taken.buffers()[2]])
+            texts = pc.utf8_slice_codeunits(texts.cast(pa.large_string()), 1)  # without the leading blank
+            texts = pc.if_else(lists.is_null(), None, texts).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in kept], texts], names=[*kept, to])
 
     return rows.mapInArrow(run, schema)
