@@ -4,11 +4,15 @@ A byte goes if it lies in a 50-byte string that also starts in a document with a
 
 Equal strings must meet in one task without sending every string around. Each 50-byte string
 belongs to its anchor, the 24-byte substring with the smallest hash in it: equal strings have
-equal anchors. Neighbouring strings mostly share their anchor and travel together as one
-fragment of text. A first pass counts in how many documents each anchor occurs; only fragments
-whose anchor is repeated are compared. Copies of whole documents are found by their checksum
-before, so only the first of them takes part.
+equal anchors. A first pass counts in how many documents each anchor occurs; only strings
+whose anchor is repeated go on.
 
+Neighbouring strings go on together as a passage, which ends at certain anchors, so copied text
+has the same passages wherever it stands. A passage that an earlier document holds too is removed
+whole, and all its strings are in the earlier document. So each different passage needs to be
+compared only once, for its first document. This leaves little more than the surroundings of edits.
+
+Within the different passages, strings that share a repeated anchor travel together as one fragment.
 Fragments are compared through a Burrows-Wheeler transform. Starting from the whole suffix
 order, every interval of suffixes is extended backward by one byte at a time, breadth first,
 so all repeated strings of length 1, 2, 3, ... appear in turn. Intervals left with a single
@@ -30,6 +34,9 @@ from pyspark.sql import functions as F
 from .common import stored, utf8
 
 ANCHOR = 24
+# Runs of one anchor in a passage, on average, as a power of two. Longer passages are fewer, but an
+# edit spoils more of the text around it.
+PASSAGE_BITS = 4
 # Bits of the filter of repeated anchors (32 MB). A fuller filter lets more fragments through
 # and changes no result.
 FILTER_BITS = 28
@@ -65,7 +72,8 @@ def _anchors(text: np.ndarray, length: int) -> np.ndarray:
         step = min(covered, window - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
-    return least
+    # The least hashes are all small. Multiplied, they spread over all values again, and so over the filter.
+    return least * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int):
@@ -157,13 +165,22 @@ def repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
     return out
 
 
-def _fragments(known: object, length: int):
+def _fragments(known: object, length: int, passages: bool = False):
+    """Text around repeated anchors: a piece for every run of strings of one anchor, or for a passage of
+    neighbouring runs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = known.value
         for batch, text, rows, start, offset, count, anchors in _runs(batches, length):
             bit = (anchors >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
             hit = np.flatnonzero(bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
-            sizes = count[hit] + length - 1
+            ends = start[hit] + count[hit]
+            if passages and len(hit):
+                own = anchors[hit]
+                new = np.append(True, (start[hit[1:]] != ends[:-1]) | (own[1:] == own[:-1])
+                                | (own[1:] & np.uint64((1 << PASSAGE_BITS) - 1) == 0))
+                ends = ends[np.append(np.flatnonzero(new)[1:], len(hit)) - 1]
+                hit = hit[new]
+            sizes = ends - start[hit] + length - 1
             ends = np.cumsum(sizes)
             data = text[np.repeat(start[hit] - ends + sizes, sizes) + np.arange(sizes.sum())]
             pieces = pa.Array.from_buffers(pa.binary(), len(hit), [None, pa.py_buffer(
@@ -330,21 +347,49 @@ def _compare(length: int):
     return run
 
 
+def _pieces(docs: DataFrame, length: int, passages: bool) -> DataFrame:
+    """The stored pieces of all texts around anchors that other texts have too."""
+    known = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs.select("text"), length))
+    pieces = docs.mapInArrow(_fragments(known, length, passages), SPLIT_SCHEMA)
+    return stored(pieces.withColumns({"piece_hash": F.xxhash64("piece"), "size": F.octet_length("piece")}),
+                  "passages" if passages else "fragments")
+
+
+def _kinds(pieces: DataFrame) -> DataFrame:
+    """Every different piece with its first and last document.
+
+    Copies are merged before the shuffle; a piece's rows then meet where its anchor lies.
+    """
+    parts = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (pieces.select("anchor", "piece", "id")
+            .mapInArrow(_merge_copies, "anchor long, piece binary, first long, latest long")
+            .repartition(parts, "anchor")
+            .groupBy("anchor", "piece").agg(F.min("first").alias("first"), F.max("latest").alias("latest"))
+            .withColumn("piece_hash", F.xxhash64("piece")))
+
+
 def removed_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """(id, text_hash, low, high): byte ranges to remove, possibly overlapping.
 
-    ``docs`` has columns id, text_hash and text (UTF-8 bytes).
+    ``docs`` has columns id (not null), text_hash and text (UTF-8 bytes).
     """
-    spark = docs.sparkSession
-    known = spark.sparkContext.broadcast(repeated_anchors(docs.select("text"), length))
-    places = stored(docs.mapInArrow(_fragments(known, length), SPLIT_SCHEMA), "fragments")
-    # Copies are merged before the shuffle; a piece's rows then meet where its anchor lies.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    kinds = (places.select("anchor", "piece", "id")
-             .mapInArrow(_merge_copies, "anchor long, piece binary, first long, latest long")
-             .repartition(parts, "anchor")
-             .groupBy("anchor", "piece").agg(F.min("first").alias("first"), F.max("latest").alias("latest"))
-             .where("first is not null").withColumn("piece_hash", F.xxhash64("piece")))
+    places = _pieces(docs, length, passages=True)
+    kinds = stored(_kinds(places), "different-passages")
+    places = places.select("anchor", "piece_hash", "id", "text_hash", "start", "size")
+    again = kinds.where("first < latest").select("anchor", "piece_hash", "first")
+    whole = (places.join(again, ["anchor", "piece_hash"]).where("first < id")
+             .select("id", "text_hash", F.col("start").alias("low"), (F.col("start") + F.col("size")).alias("high")))
+    # What a passage's first document shares with earlier ones in other passages.
+    inside = _compared_spans(kinds.select(F.col("first").alias("id"), F.col("piece_hash").alias("text_hash"),
+                                          F.col("piece").alias("text")), length)
+    inside = inside.withColumnRenamed("text_hash", "piece_hash").join(places, ["id", "piece_hash"])
+    return whole.union(inside.select("id", "text_hash", F.col("start") + F.col("low"), F.col("start") + F.col("high")))
+
+
+def _compared_spans(docs: DataFrame, length: int) -> DataFrame:
+    """Byte ranges to remove like ``removed_spans``, by comparing all fragments."""
+    places = _pieces(docs, length, passages=False)
+    kinds = _kinds(places)
     compared = stored(kinds.sortWithinPartitions("anchor").mapInArrow(
         _compare(length), "anchor long, piece_hash long, low long, high long, document long, piece binary"), "compared")
     # Under a crowded anchor every string is a group of its own, aggregated like any other key.
@@ -355,7 +400,7 @@ def removed_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     firsts = strings.groupBy("string").agg(F.min("document").alias("document"))
     compared = compared.where("piece is null").drop("piece").union(strings.drop("document").join(firsts, "string").select(
         "anchor", "piece_hash", F.col("low").cast("long"), (F.col("low") + 1).cast("long"), "document"))
-    return (places.withColumn("piece_hash", F.xxhash64("piece")).drop("piece").join(compared, ["anchor", "piece_hash"]).where(F.col("document") < F.col("id"))
+    return (places.drop("piece").join(compared, ["anchor", "piece_hash"]).where(F.col("document") < F.col("id"))
             .select("id", "text_hash", (F.col("start") + F.col("low")).alias("low"),
                     (F.col("start") + F.col("high") + length - 1).alias("high")))
 
@@ -410,27 +455,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     Adds ``n_bytes`` (of the text), ``kept`` (the remaining UTF-8 bytes) and ``n_spans`` (runs
     removed), replacing columns of these names and the text column. A cut can fall inside a
     character, unless ``whole_characters`` keeps the characters at both ends of it. Strings are
-    judged on the input texts and never reach across documents; overlaps count. Null texts count as empty. Rows that share a key don't remove from each other, and
-    rows with a null key neither remove nor lose anything. ``length`` is at least 24.
+    judged on the input texts and never reach across documents; overlaps count. Null texts count as
+    empty. Rows that share a key don't remove from each other, and rows with a null key neither
+    remove nor lose anything. ``length`` is at least 24.
     """
     others = [c for c in docs.columns if c not in (text, "n_bytes", "kept", "n_spans")]
-    rows = docs.select(F.col(key).cast("long").alias("_id"), F.xxhash64(text).alias("_hash"),
-                       F.xxhash64(F.lit(1), text).alias("_check"), utf8(text).alias("text"), F.struct(*others).alias("_row"))
-    # A copy of an earlier text goes as a whole, and what the copy holds is in the earlier one too.
-    firsts = stored(rows.where("_id is not null").groupBy("_hash", "_check")
-                    .agg(F.min("_id").alias("_first"), F.max("_id").alias("_last")).where("_first < _last").drop("_last"),
-                    "first-copies")
-    rows = rows.join(firsts, ["_hash", "_check"], "left").withColumn(
-        "_copy", F.coalesce((F.col("_id") > F.col("_first")) & (F.octet_length("text") >= length), F.lit(False)))
-    spans = removed_spans(rows.where("not _copy").select(F.col("_id").alias("id"), F.col("_hash").alias("text_hash"), "text"),
-                          length)
+    rows = docs.select(F.col(key).cast("long").alias("_id"), F.xxhash64(text).alias("_hash"), utf8(text).alias("text"),
+                       F.struct(*others).alias("_row"))
+    spans = removed_spans(rows.where("_id is not null").select(F.col("_id").alias("id"), F.col("_hash").alias("text_hash"),
+                                                               "text"), length)
     lists = (spans.groupBy("id", "text_hash").agg(F.collect_list("low").alias("lows"), F.collect_list("high").alias("highs"))
              .mapInArrow(_merge_spans, "id long, text_hash long, lows array<long>, highs array<long>"))
     joined = rows.join(stored(lists, "removed-spans"), (F.col("_id") == F.col("id")) & (F.col("_hash") == F.col("text_hash")),
-                       "left")
-    whole = [("lows", F.lit(0)), ("highs", F.octet_length("text"))]
-    joined = joined.select("_row", "text", *[F.when(F.col("_copy"), F.array(end.cast("long"))).otherwise(F.col(name)).alias(name)
-                                             for name, end in whole])
+                       "left").select("_row", "text", "lows", "highs")
     schema = joined.select("_row", F.lit(0).cast("long").alias("n_bytes"), F.lit(b"").alias("kept"),
                            F.lit(0).cast("long").alias("n_spans")).schema
     return joined.mapInArrow(lambda batches: _cut(batches, whole_characters), schema).select("_row.*", "n_bytes", "kept", "n_spans")

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starpress.llm import repeated_passages
+from starpress.llm import common, repeated_passages
 from tests.llm.conftest import prose
 
 
@@ -55,3 +55,20 @@ def test_whole_characters_stay_readable(spark):
 
 def test_no_documents(no_documents):
     assert repeated_passages.remove_repeats(no_documents).count() == 0
+
+
+def test_copies_of_a_passage_are_compared_once(spark, monkeypatch):
+    kept = {}
+
+    def noted(df, name):
+        kept[name] = common.stored(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(repeated_passages, "stored", noted)
+    rng = random.Random(3)
+    shared = prose(rng, "en", 400)
+    rows = [(i, prose(rng, "de", 20) + shared + prose(rng, "fr", 20)) for i in range(50)]
+    cut = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: (r["n_bytes"], bytes(r["kept"]), r["n_spans"]) for r in cut.collect()} == _expected(rows)
+    # Compared one by one, the copies have a fragment for every 14 bytes or so.
+    assert kept["fragments"].count() < 50 * len(shared) / 14 / 4
