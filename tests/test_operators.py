@@ -38,6 +38,18 @@ def test_left_join_with_null_keys_keeps_every_row(spark):
     assert out == {1: "x", 2: None, 3: None, 4: None}
 
 
+def test_many_tasks_share_the_rows_of_one_key(spark):
+    fact = spark.range(4000).select("id", F.when(F.col("id") % 4 > 0, 10).cast("long").alias("k"))
+    dim = spark.createDataFrame([(10, "x")], "k long, v string").hint("merge")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    joined = join_slice(fact, dim, "k", "left", salt_nulls=False, salt_by=["id"], spread=16)
+    tasks = joined.withColumn("task", F.spark_partition_id()).collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert sorted((r.id, r.v) for r in tasks) == [(i, "x" if i % 4 else None) for i in range(4000)]
+    assert len({r.task for r in tasks if r.v}) > 1
+
+
 def test_top_k_matches_a_single_window(spark):
     rows = [(g, i, (i * 37 + g) % 11) for g in range(3) for i in range(200)]
     rows += [(9, i, 5) for i in range(500)]  # one hot group with many ties
