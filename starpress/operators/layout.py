@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import partition_count
 from .ranges import interleaved, range_bounds
 
 # Ranges per column. With three columns, the sort key tells 2 ** 18 places apart.
@@ -24,7 +25,7 @@ def write_clustered(df: DataFrame, path: str, columns: Sequence[str], row_key: s
     """
     key = interleaved([F.col(c) for c in columns],
                       [range_bounds(df, F.col(c), RANGES_PER_COLUMN, [row_key]) for c in columns])
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = files or partition_count(df.sparkSession)
     (df.withColumn("_place", key).repartitionByRange(n, "_place", row_key).sortWithinPartitions("_place", *columns)
      .drop("_place").write.mode(mode).parquet(path))
     return path
