@@ -42,3 +42,15 @@ def test_empty_tables_find_nothing(documents, no_documents):
     assert text_search.search(no_documents, documents).count() == 0
     assert text_search.search(documents, no_documents).count() == 0
     assert text_search.search(documents.withColumn("text", documents.text.substr(0, 0)), documents).count() == 0
+
+
+def test_queries_meet_the_index_without_a_shuffle(monkeypatch, capsys, documents):
+    def explained(df, name):
+        df.explain()
+        return df
+
+    monkeypatch.setattr(text_search, "stored", explained)
+    text_search.search(documents, documents)
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan
+    assert plan.count("Exchange ") == 1  # the answers, to be ranked
