@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import canonical_action, exceeds_width, text_key
+from ..operators.dedup import distinct_by_key
 from ..operators.keys import UNKNOWN_KEY
 from ..operators.scd import scd0_merge, scd1_merge, with_open_start
 from ..session import scratch_path
@@ -65,7 +66,7 @@ def write_facts(store: TableStore, staged: dict[str, DataFrame], events: dict[st
 def first_load(store: TableStore, src: Source, end: dt.datetime = FIRST_LOAD_END) -> None:
     """Write all tables, with the events that arrived before ``end``."""
     until = end.isoformat(sep=" ")
-    events = {fact: src.table(log).where(F.col("received_at") < _ts(until)).dropDuplicates([key])
+    events = {fact: distinct_by_key(src.table(log).where(F.col("received_at") < _ts(until)), key)
               for fact, (log, key) in LOGS.items()}
     built = {**Star(store.spark, src.root).dims, "dim_action": D.dim_action(events["fact_audit_log"])}
     dims = {name: stored(dim, name) for name, dim in built.items()}  # fixes the surrogate keys
@@ -107,7 +108,7 @@ def new_events(store: TableStore, src: Source, fact: str) -> DataFrame:
     log, key = LOGS[fact]
     arrived = src.table(log).where(F.col("received_at") >= _ts(store.notes["received_to"]))
     waiting = store.read(f"{log}_waiting").drop("reason")
-    found = stored(arrived.unionByName(waiting).dropDuplicates([key]), f"new-{log}")
+    found = stored(distinct_by_key(arrived.unionByName(waiting), key), f"new-{log}")
     # At most one row per month; as literals they prune the fact's folders.
     months = [r[0] for r in found.select(F.year("event_ts") * 100 + F.month("event_ts")).distinct().collect()]
     loaded = store.read(fact).where(F.col("month_id").isin(months)).select(key)

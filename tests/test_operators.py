@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starpress.operators.dedup import distinct_by_key
 from starpress.operators.joins import join_slice
 from starpress.operators.keys import assign_keys, with_unknown_member
 from starpress.operators.scd import as_of_join, interval_problems, scd1_merge, scd2_merge, with_open_start
@@ -116,3 +117,12 @@ def test_interval_problems_find_each_fault(spark):
     assert (1, "overlap") in got
     assert {(2, "bad_interval"), (2, "current_closed"), (2, "sk_reused")} <= got
     assert {(3, "no_current"), (3, "sk_reused")} <= got
+
+
+def test_no_input_split_is_held_in_memory_to_remove_copies(spark, capsys):
+    rows = spark.range(10).union(spark.range(5)).withColumn("half", F.col("id") / 2)
+    found = distinct_by_key(rows, "id")
+    assert sorted(r.half for r in found.collect()) == [i / 2 for i in range(10)]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
