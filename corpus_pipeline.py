@@ -2,17 +2,19 @@
 
 ``run`` applies the stages to the ``documents`` table below a root folder. Every stage takes
 the documents its predecessor kept; between stages they are written to the shared checkpoint
-folder, so a lost executor costs one stage's tasks at most. All stages but the last return
-the columns of ``documents``.
+folder, so a lost executor costs one stage's tasks at most. What a stage stores on the way is
+deleted when it ends. All stages but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starpress.llm import fuzzy_fingerprints, language, mixing, pieces, repeated_passages
-from starpress.llm.common import stored
+from starpress.llm.common import stored, stored_alone
 from starpress.llm.queries import piece_vocabulary
 from starpress.sources.reader import table_path
 
@@ -76,5 +78,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents below ``sf_dir``."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored_alone(partial(stage, spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
